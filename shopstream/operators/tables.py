@@ -101,12 +101,14 @@ def event_id(topic: str = "topic", partition: str = "partition", offset: str = "
     return md5_uuid(text)
 
 
-def event_log_rows(decoded_with_reason: DataFrame) -> DataFrame:
+def event_log_rows(decoded_with_reason: DataFrame, with_version: bool = False) -> DataFrame:
     """streaming_events rows from decoded records that carry reject_reason and value.
 
     event_type falls back to 'unknown', event_timestamp to the broker time;
-    processed means validation accepted the record.
+    processed means validation accepted the record. ``with_version`` keeps the
+    record's (offset, partition) for change-log storage.
     """
+    version = list(VERSION_COLUMNS) if with_version else []
     return decoded_with_reason.select(
         event_id().alias("event_id"),
         F.coalesce(F.col("event_type"), F.lit("unknown")).alias("event_type"),
@@ -115,6 +117,7 @@ def event_log_rows(decoded_with_reason: DataFrame) -> DataFrame:
         utf8_text("value").alias("event_data"),
         F.col("reject_reason").isNull().alias("processed"),
         F.col("broker_time").alias("created_at"),
+        *version,
     )
 
 

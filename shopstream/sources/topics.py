@@ -7,6 +7,7 @@ cluster; the option builders below are what the jobs pass to it.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,12 +62,20 @@ def read_topic_stream(
     kafka: Mapping[str, str] | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A topic as a streaming DataFrame: from Kafka, or from Parquet record files."""
+    """A topic as a streaming DataFrame: from Kafka, or from Parquet record files.
+
+    ``path`` is a folder of record files; a single local file is streamed by
+    watching its folder with a file-name filter, since a file stream source
+    watches folders.
+    """
     if kafka is not None:
         return spark.readStream.format("kafka").options(**kafka).load()
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if "://" not in path and os.path.isfile(path):
+        folder, name = os.path.split(path)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 

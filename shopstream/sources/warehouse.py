@@ -96,7 +96,7 @@ class ChangeLog:
             writer_rows.write.mode("overwrite").parquet(target)
 
     def changes(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.read_schema()).option("basePath", self.path).parquet(self.path)
+        return spark.read.schema(self.read_schema()).parquet(self.path)
 
     def current(self, spark: SparkSession, version: tuple[str, ...] = ("offset", "partition")) -> DataFrame:
         """The table's rows: the latest change per primary key."""
