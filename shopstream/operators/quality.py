@@ -9,9 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.functions.columns import ratio
-from shopstream.operators.reports import category_stats, customer_totals, gender_distribution, payment_distribution
-from shopstream.operators.reports import purchase_totals, top_categories, top_locations
+from shopstream.functions.columns import money_average, money_sum, ratio
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -101,68 +99,78 @@ def reject_summary(checked: DataFrame) -> DataFrame:
     return with_share.where(F.col("reject_reason").isNotNull())
 
 
-def _labelled(df: DataFrame, label: str, value: str) -> Column:
-    """A sortable struct: null labels sort after all others."""
-    return F.struct(
-        F.col(label).isNull().alias("_null"),
-        F.col(label).alias("label"),
-        F.col(value).alias("value"),
-    )
-
-
 def _ordered(c: Column, *fields: str) -> Column:
     """Sort collected structs and keep only the named fields."""
     return F.transform(F.sort_array(c), lambda s: F.struct(*[s[f].alias(f) for f in fields]))
 
 
+def _grouped(df: DataFrame, columns: list[str], measures: list[Column], rank_by: Column) -> DataFrame:
+    """The grand total and each column's groups, from one aggregation, ranked per grouping.
+
+    Rows carry ``_set`` (the grouped column, '' for the total), ``label`` (the
+    group's value) and ``rank`` within their grouping by ``rank_by`` then label
+    ascending with null last. Ranking runs on the aggregated rows, one per group.
+    """
+    sets = [[]] + [[c] for c in columns]
+    grouped = df.groupingSets(sets, *columns).agg(*measures, F.grouping_id().alias("_gid"))
+    n = len(columns)
+    name, label = F.lit(""), F.lit(None).cast("string")
+    for i, c in enumerate(columns):
+        # grouping_id sets bit (n - 1 - i) when column i is not grouped.
+        only_c = sum(1 << (n - 1 - j) for j in range(n) if j != i)
+        name = F.when(F.col("_gid") == only_c, F.lit(c)).otherwise(name)
+        label = F.when(F.col("_gid") == only_c, F.col(c)).otherwise(label)
+    labelled = grouped.select(name.alias("_set"), label.alias("label"), *[m for m in grouped.columns if m not in columns and m != "_gid"])
+    order = Window.partitionBy("_set").orderBy(rank_by, F.col("label").asc_nulls_last())
+    return labelled.withColumn("rank", F.row_number().over(order))
+
+
+def _collect(set_name: str, *fields: Column, keep: Column | None = None) -> Column:
+    cond = F.col("_set") == set_name
+    if keep is not None:
+        cond = cond & keep
+    return F.collect_list(F.when(cond, F.struct(*fields)))
+
+
+def _by_label(value: str) -> list[Column]:
+    return [F.col("label").isNull().alias("_null"), F.col("label").alias("label"), F.col(value).alias("value")]
+
+
 def statistics_report(customers: DataFrame, purchases: DataFrame, k: int = 10) -> DataFrame:
     """One row combining the customer and purchase statistics.
 
-    Each part is computed on its own (one row, or a few rows per label) and
-    tagged; the parts are unioned and folded into one row by a single global
-    aggregation, so no join is needed. A side with no rows yields nulls; with
-    no customers and no purchases there is no row.
+    Each table is aggregated once with grouping sets (total, and per gender,
+    city, state, or per category and payment method); groups are ranked within
+    their grouping and folded into one row by a single global aggregation. A
+    side with no rows yields nulls; with neither there is no row.
     """
-    ct = customer_totals(customers).select(
-        "total_customers", "unique_cities", "unique_states"
+    c = _grouped(customers, ["gender", "city", "state"], [F.count(F.lit(1)).alias("customers")], F.col("customers").desc())
+    c_fold = c.agg(
+        F.max(F.when(F.col("_set") == "", F.col("customers"))).alias("total_customers"),
+        F.count_if(F.col("_set") == "city").alias("unique_cities"),
+        F.count_if(F.col("_set") == "state").alias("unique_states"),
+        _collect("gender", *_by_label("customers")).alias("_gender"),
+        _collect("city", "rank", F.col("label").alias("location"), "customers", keep=F.col("rank") <= k).alias("_city"),
+        _collect("state", "rank", F.col("label").alias("location"), "customers", keep=F.col("rank") <= k).alias("_state"),
     )
-    genders = gender_distribution(customers).select(_labelled(None, "gender", "customers").alias("_gender"))
-    locations = top_locations(customers, k)
-    cities = locations.where(F.col("kind") == "city").select(
-        F.struct("rank", "location", "customers").alias("_city")
+    p = _grouped(
+        purchases,
+        ["product_category", "payment_method"],
+        [F.count(F.lit(1)).alias("purchases"), money_sum("total_amount").alias("revenue")],
+        F.col("revenue").desc_nulls_last(),
     )
-    states = locations.where(F.col("kind") == "state").select(
-        F.struct("rank", "location", "customers").alias("_state")
+    p_fold = p.agg(
+        F.max(F.when(F.col("_set") == "", F.col("purchases"))).alias("total_purchases"),
+        F.max(F.when(F.col("_set") == "", F.col("revenue"))).alias("total_revenue"),
+        _collect("product_category", *_by_label("purchases")).alias("_cat_count"),
+        _collect("product_category", *_by_label("revenue")).alias("_cat_revenue"),
+        _collect("payment_method", *_by_label("purchases")).alias("_payment"),
+        _collect("product_category", "rank", F.col("label").alias("product_category"), "revenue").alias("_top_cat"),
     )
-    pt = purchase_totals(purchases)
-    stats = category_stats(purchases)
-    cat_counts = stats.select(_labelled(None, "product_category", "purchases").alias("_cat_count"))
-    cat_revenue = stats.select(_labelled(None, "product_category", "revenue").alias("_cat_revenue"))
-    payments = payment_distribution(purchases).select(_labelled(None, "payment_method", "purchases").alias("_payment"))
-    ranked = top_categories(purchases).select(F.struct("rank", "product_category", "revenue").alias("_top_cat"))
-
-    parts = [ct, genders, cities, states, pt, cat_counts, cat_revenue, payments, ranked]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p, allowMissingColumns=True)
-
+    both = c_fold.unionByName(p_fold, allowMissingColumns=True)
+    folded = both.agg(*[F.first(col, ignorenulls=True).alias(col) for col in both.columns])
     has_c = F.col("total_customers").isNotNull()
     has_p = F.col("total_purchases").isNotNull()
-    folded = union.agg(
-        F.max("total_customers").alias("total_customers"),
-        F.max("unique_cities").alias("unique_cities"),
-        F.max("unique_states").alias("unique_states"),
-        F.collect_list("_gender").alias("_gender"),
-        F.collect_list("_city").alias("_city"),
-        F.collect_list("_state").alias("_state"),
-        F.max("total_purchases").alias("total_purchases"),
-        F.max("total_revenue").alias("total_revenue"),
-        F.max("average_order_value").alias("average_order_value"),
-        F.collect_list("_cat_count").alias("_cat_count"),
-        F.collect_list("_cat_revenue").alias("_cat_revenue"),
-        F.collect_list("_payment").alias("_payment"),
-        F.collect_list("_top_cat").alias("_top_cat"),
-    )
     report = folded.select(
         "total_customers",
         "unique_cities",
@@ -172,7 +180,7 @@ def statistics_report(customers: DataFrame, purchases: DataFrame, k: int = 10) -
         F.when(has_c, _ordered(F.col("_state"), "location", "customers")).alias("top_states"),
         "total_purchases",
         "total_revenue",
-        "average_order_value",
+        F.when(has_p, money_average(F.col("total_revenue"), F.col("total_purchases"))).alias("average_order_value"),
         F.when(has_p, _ordered(F.col("_cat_count"), "label", "value")).alias("category_distribution"),
         F.when(has_p, _ordered(F.col("_cat_revenue"), "label", "value")).alias("category_revenue"),
         F.when(has_p, _ordered(F.col("_payment"), "label", "value")).alias("payment_method_distribution"),
