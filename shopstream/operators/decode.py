@@ -49,13 +49,16 @@ def decode_records(
     """
     extra = (["value"] if keep_value else []) + list(carry)
     envelope = F.from_json(utf8_text("value"), payload.envelope_schema())
+    # The parse sits inside a one-element generator, so that filters on decoded
+    # fields cannot be pushed below it and re-parse the JSON: each value is
+    # parsed exactly once.
     parsed = records.select(
         "topic",
         "partition",
         "offset",
         utf8_text("key").alias("record_key"),
         F.col("timestamp").alias("broker_time"),
-        envelope.alias("_envelope"),
+        F.inline(F.array(F.struct(envelope.alias("_envelope")))),
         *extra,
     )
     ok = F.col("_envelope.data").isNotNull()

@@ -175,7 +175,7 @@ def dense_index(ids: DataFrame, column: str = "customer_id") -> DataFrame:
     )
     local = F.row_number().over(Window.partitionBy("_bucket").orderBy(column)) - 1
     numbered = keyed.withColumn("_local", local)
-    return numbered.join(offsets, "_bucket").select(column, (F.col("_offset") + F.col("_local")).alias("index"))
+    return numbered.join(offsets, "_bucket").select(column, (F.col("_offset") + F.col("_local")).alias("position"))
 
 
 def assign_customers(lines: DataFrame, customers: DataFrame, seed: int = 42) -> DataFrame:
@@ -188,9 +188,9 @@ def assign_customers(lines: DataFrame, customers: DataFrame, seed: int = 42) ->
     n = customers.select(F.count(F.lit(1))).scalar()
     missing = lines.where(F.col("customer_id").isNull()).select("line_id")
     targets = missing.withColumn(
-        "index", F.floor(uniform_draw(seed, "customer_id", F.col("line_id")) * n).cast("long")
+        "position", F.floor(uniform_draw(seed, "customer_id", F.col("line_id")) * n).cast("long")
     )
-    drawn = targets.join(index, "index", "left").select(
+    drawn = targets.join(index, "position", "left").select(
         "line_id",
         F.coalesce(
             F.col("customer_id"),
