@@ -43,11 +43,21 @@ def decode_records(
 
     Output: topic, partition, offset, record_key, broker_time, payload_ok,
     event_type, sent_at and the payload's typed fields; with ``keep_value`` the
-    raw ``value`` bytes follow, for the reject table and the event log. It is a
-    pure projection (no shuffle), usable on batch and streaming DataFrames alike.
+    raw ``value`` bytes follow, with the envelope's own event type and send
+    time (``envelope_event_type``, ``envelope_sent_at``, set even when ``data``
+    is not an object), for the reject table and the event log. It is a pure
+    projection (no shuffle), usable on batch and streaming DataFrames alike.
     Columns named in ``carry`` are passed through unchanged at the end.
     """
     extra = (["value"] if keep_value else []) + list(carry)
+    envelope_cols = (
+        [
+            F.col("_envelope.event_type").alias("envelope_event_type"),
+            parse_iso_timestamp(F.col("_envelope.timestamp")).alias("envelope_sent_at"),
+        ]
+        if keep_value
+        else []
+    )
     envelope = F.from_json(utf8_text("value"), payload.envelope_schema())
     # The parse sits inside a one-element generator, so that filters on decoded
     # fields cannot be pushed below it and re-parse the JSON: each value is
@@ -78,6 +88,7 @@ def decode_records(
         ok.alias("payload_ok"),
         *payload_cols,
         *extra,
+        *envelope_cols,
     )
 
 

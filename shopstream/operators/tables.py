@@ -102,17 +102,18 @@ def event_id(topic: str = "topic", partition: str = "partition", offset: str = "
 
 
 def event_log_rows(decoded_with_reason: DataFrame, with_version: bool = False) -> DataFrame:
-    """streaming_events rows from decoded records that carry reject_reason and value.
+    """streaming_events rows from records decoded with their value and envelope.
 
-    event_type falls back to 'unknown', event_timestamp to the broker time;
-    processed means validation accepted the record. ``with_version`` keeps the
-    record's (offset, partition) for change-log storage.
+    event_type is the envelope's, falling back to 'unknown'; event_timestamp is
+    the envelope's send time, falling back to the broker time; processed means
+    validation accepted the record. ``with_version`` keeps the record's
+    (offset, partition) for change-log storage.
     """
     version = list(VERSION_COLUMNS) if with_version else []
     return decoded_with_reason.select(
         event_id().alias("event_id"),
-        F.coalesce(F.col("event_type"), F.lit("unknown")).alias("event_type"),
-        F.coalesce(F.col("sent_at"), F.col("broker_time")).alias("event_timestamp"),
+        F.coalesce(F.col("envelope_event_type"), F.lit("unknown")).alias("event_type"),
+        F.coalesce(F.col("envelope_sent_at"), F.col("broker_time")).alias("event_timestamp"),
         F.lower(F.col("customer_id")).alias("customer_id"),
         utf8_text("value").alias("event_data"),
         F.col("reject_reason").isNull().alias("processed"),

@@ -71,7 +71,17 @@ class Inputs:
 
     @cached_property
     def checked_both(self) -> DataFrame:
-        cols = ["topic", "partition", "offset", "broker_time", "reject_reason", "value", "event_type", "sent_at", "customer_id"]
+        cols = [
+            "topic",
+            "partition",
+            "offset",
+            "broker_time",
+            "reject_reason",
+            "value",
+            "envelope_event_type",
+            "envelope_sent_at",
+            "customer_id",
+        ]
         return self.checked(CUSTOMER).select(*cols).unionByName(self.checked(PURCHASE).select(*cols))
 
     def min_of(self, df: DataFrame, column: str):

@@ -52,10 +52,12 @@ class Payload:
     wire: tuple[tuple[str, T.DataType], ...]
     timestamps: tuple[str, ...] = ()
     dates: tuple[str, ...] = ()
+    # Order of the typed fields in decoded rows (defaults to the wire order).
+    output_order: tuple[str, ...] = ()
 
     @property
     def field_names(self) -> list[str]:
-        return [name for name, _ in self.wire]
+        return list(self.output_order) or [name for name, _ in self.wire]
 
     def envelope_schema(self) -> T.StructType:
         data = T.StructType([T.StructField(n, t) for n, t in self.wire])
@@ -128,6 +130,21 @@ PURCHASE = Payload(
         ("created_at", STRING),
     ),
     timestamps=("purchase_date", "created_at"),
+    output_order=(
+        "customer_id",
+        "purchase_id",
+        "product_name",
+        "product_category",
+        "product_price",
+        "quantity",
+        "total_amount",
+        "purchase_date",
+        "payment_method",
+        "store_location",
+        "discount_amount",
+        "tax_amount",
+        "created_at",
+    ),
 )
 
 # Columns every decoded row carries ahead of its payload fields.
