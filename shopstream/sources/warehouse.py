@@ -82,18 +82,23 @@ class ChangeLog:
         empty.write.mode("ignore").partitionBy(*partition_cols).parquet(self.path)
 
     def write_batch(self, changes: DataFrame, source: str, batch_id: int) -> None:
-        """Write one batch of change rows, replacing that batch's earlier attempt."""
+        """Write one batch of change rows, replacing that batch's earlier attempt.
+
+        A partitioned table's rows are hashed on the partition column into the
+        session's shuffle partition count, so each partition value is written
+        by one task as one file per batch, and the many folders of a batch are
+        spread evenly over the tasks. A micro-batch is bounded by its trigger,
+        which bounds the rows any one task writes.
+        """
         target = join_path(self.path, f"{SOURCE_COLUMN}={source}", f"{BATCH_COLUMN}={batch_id}")
         rows = changes.select(*[f.name for f in self.data_schema.fields])
-        writer_rows = rows
         if self.spec.partition_by:
-            order = [self.spec.partition_by] + [c for c, _ in self.spec.clustering]
-            writer_rows = sort_for_storage(
-                rows.repartitionByRange(*[F.col(c) for c in order]), self.spec.clustering, self.spec.partition_by
-            )
-            writer_rows.write.mode("overwrite").partitionBy(self.spec.partition_by).parquet(target)
+            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            spread = rows.repartition(tasks, F.col(self.spec.partition_by))
+            laid_out = sort_for_storage(spread, self.spec.clustering, self.spec.partition_by)
+            laid_out.write.mode("overwrite").partitionBy(self.spec.partition_by).parquet(target)
         else:
-            writer_rows.write.mode("overwrite").parquet(target)
+            rows.write.mode("overwrite").parquet(target)
 
     def changes(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.read_schema()).parquet(self.path)
