@@ -50,10 +50,14 @@ def decode_records(
     Columns named in ``carry`` are passed through unchanged at the end.
     """
     extra = (["value"] if keep_value else []) + list(carry)
+    # The parser keeps fields read before a syntax error, so a record whose
+    # payload failed is re-checked as a whole; only those few records pay for
+    # the second parse, since CASE evaluates its branches lazily.
+    ok_or_valid = F.col("_envelope.data").isNotNull() | F.try_parse_json(utf8_text("value")).isNotNull()
     envelope_cols = (
         [
-            F.col("_envelope.event_type").alias("envelope_event_type"),
-            parse_iso_timestamp(F.col("_envelope.timestamp")).alias("envelope_sent_at"),
+            F.when(ok_or_valid, F.col("_envelope.event_type")).alias("envelope_event_type"),
+            F.when(ok_or_valid, parse_iso_timestamp(F.col("_envelope.timestamp"))).alias("envelope_sent_at"),
         ]
         if keep_value
         else []
