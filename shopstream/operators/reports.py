@@ -448,8 +448,16 @@ def revenue_by_age_band(purchases: DataFrame, customers: DataFrame, as_of: dt.da
 
 
 def orphan_purchases(purchases: DataFrame, customers: DataFrame) -> DataFrame:
-    """Purchases whose customer_id has no customer row (anti join; AQE splits a hot key)."""
-    return purchases.join(customers.select("customer_id"), "customer_id", "left_anti").select(
+    """Purchases whose customer_id has no customer row.
+
+    Buyers are first reduced to distinct ids and anti-joined with the
+    customers, which finds the orphan ids without moving purchase rows; the
+    purchases are then semi-joined with that id set, which AQE broadcasts when
+    it is small (it usually is) and otherwise splits on skew.
+    """
+    buyers = purchases.select("customer_id").distinct()
+    orphans = buyers.join(customers.select("customer_id"), "customer_id", "left_anti")
+    return purchases.join(orphans, "customer_id", "left_semi").select(
         "customer_id", "purchase_id", "purchase_date", "total_amount"
     )
 

@@ -122,20 +122,48 @@ def event_log_rows(decoded_with_reason: DataFrame, with_version: bool = False) -
     )
 
 
-def customer_versions(accepted_customers: DataFrame) -> DataFrame:
+def customer_versions(accepted_customers: DataFrame, slices: int | None = None) -> DataFrame:
     """Every accepted version of each customer with its validity interval.
 
     version numbers follow arrival order (offset, partition); valid_to is the
     broker time of the next version, null for the current one. The input must
     hold each record once (deduplicated on its coordinates).
+
+    A customer's history may be long, so it is not numbered in one task: rows
+    are range-partitioned on (customer_id, offset, partition), which splits a
+    long history over several slices; each slice numbers its rows, and a small
+    table with one row per (slice, customer) supplies the count of earlier
+    versions and the first broker time of the next slice.
     """
-    w = Window.partitionBy("customer_id").orderBy(F.col("offset"), F.col("partition"))
-    return accepted_customers.select(
+    order = ["customer_id", "offset", "partition"]
+    n = slices or int(accepted_customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = accepted_customers.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
+    in_slice = Window.partitionBy("_slice", "customer_id").orderBy("offset", "partition")
+    local = sliced.select(
+        "*",
+        F.row_number().over(in_slice).alias("_local"),
+        F.lead("broker_time").over(in_slice).alias("_next_in_slice"),
+    )
+    per_slice = local.groupBy("_slice", "customer_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min_by("broker_time", F.struct("offset", "partition")).alias("_first_time"),
+    )
+    across = Window.partitionBy("customer_id").orderBy("_slice")
+    bases = per_slice.select(
+        "_slice",
+        "customer_id",
+        (F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n")).alias("_base"),
+        F.lead("_first_time").over(across).alias("_next_slice_time"),
+    )
+    joined = local.join(bases, ["_slice", "customer_id"])
+    valid_to = F.coalesce(F.col("_next_in_slice"), F.col("_next_slice_time"))
+    is_last_in_slice = F.col("_next_in_slice").isNull()
+    return joined.select(
         *CUSTOMER_COLUMNS,
-        F.row_number().over(w).cast("int").alias("version"),
+        (F.col("_base") + F.col("_local")).cast("int").alias("version"),
         F.col("broker_time").alias("valid_from"),
-        F.lead("broker_time").over(w).alias("valid_to"),
-        F.lead("offset").over(w).isNull().alias("is_current"),
+        valid_to.alias("valid_to"),
+        (is_last_in_slice & F.col("_next_slice_time").isNull()).alias("is_current"),
     )
 
 

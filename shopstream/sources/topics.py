@@ -97,11 +97,24 @@ def from_offsets(records: DataFrame, start: DataFrame) -> DataFrame:
 
 
 def median_offsets(records: DataFrame) -> DataFrame:
-    """Per partition, the median offset of its distinct records (lower middle)."""
+    """Per partition, the median offset of its distinct records (lower middle).
+
+    Offsets of a partition are usually contiguous, and then the median is
+    min + (count - 1) / 2 from three partial aggregates. Only partitions with
+    gaps are ranked exactly, over their own distinct offsets.
+    """
     distinct = records.select("partition", "offset").distinct()
-    return distinct.groupBy("partition").agg(
+    stats = distinct.groupBy("partition").agg(
+        F.min("offset").alias("_lo"), F.max("offset").alias("_hi"), F.count(F.lit(1)).alias("_n")
+    )
+    contiguous = stats.where(F.col("_hi") - F.col("_lo") + 1 == F.col("_n")).select(
+        "partition", (F.col("_lo") + F.floor((F.col("_n") - 1) / 2)).cast("long").alias("start_offset")
+    )
+    gapped = stats.where(F.col("_hi") - F.col("_lo") + 1 != F.col("_n")).select("partition")
+    ranked = distinct.join(gapped, "partition", "left_semi").groupBy("partition").agg(
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY offset)").cast("long").alias("start_offset")
     )
+    return contiguous.unionByName(ranked)
 
 
 def keyed_partition(key_col: str = "key", partitions: int = TOPIC_PARTITIONS) -> F.Column:
