@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.columns import parse_iso_date, parse_iso_timestamp, utf8_text
-from shopstream.schemas import RECORD_COLUMNS, Payload
+from shopstream.schemas import Payload
 
 # Options for JSON written by the encoder: keep nulls, and write zone-less ISO
 # timestamps with microseconds, so that decoding returns the value exactly.
@@ -131,8 +131,3 @@ def encode_records(
         F.lit(event_type).alias("event_type"),
         sent_at.alias("sent_at"),
     )
-
-
-def record_columns(df: DataFrame) -> DataFrame:
-    """Keep only the stream record columns, in their standard order."""
-    return df.select(*RECORD_COLUMNS)

@@ -1,7 +1,8 @@
 """Reports on the topic records themselves: volume, replays, lateness, rejects.
 
-They work on *distinct* records, one per (topic, partition, offset), with the
-validation outcome of each, which ``checked_records`` builds once.
+They work on *distinct* records, one per (topic, partition, offset), each with
+its validation outcome (``reject_reason``, null when accepted). The statistics
+report combining the customer and purchase reports lives here too.
 """
 
 from __future__ import annotations

@@ -25,7 +25,6 @@ from shopstream.schemas import (
     PURCHASE_COLUMNS,
     PURCHASES_BY_CATEGORY,
     PURCHASES_BY_DATE,
-    STREAMING_EVENTS,
     VERSION_COLUMNS,
 )
 
@@ -176,6 +175,3 @@ def sort_for_storage(df: DataFrame, clustering: Sequence[tuple[str, bool]], part
         order.append(F.col(column).desc() if descending else F.col(column).asc())
     return df.sortWithinPartitions(*order) if order else df
 
-
-EVENT_LOG_COLUMNS = STREAMING_EVENTS.columns
-PURCHASE_TABLE_COLUMNS = PURCHASE_COLUMNS

@@ -14,7 +14,7 @@ from shopstream.operators.reports import top_categories
 from shopstream.plans.inputs import Inputs
 from shopstream.schemas import CUSTOMER, CUSTOMER_COLUMNS, PURCHASE, PURCHASE_COLUMNS, UPSERTED_TABLES
 from shopstream.sources import exports
-from shopstream.sources.topics import from_offsets, keyed_partition, median_offsets
+from shopstream.sources.topics import from_offsets, kafka_sink_options, keyed_partition, median_offsets, publish
 from shopstream.sources.warehouse import ChangeLog, compact, join_path, work_root
 from shopstream.streaming.ingest import Warehouse
 
@@ -36,8 +36,15 @@ def export_category_csv(spark: SparkSession, data_dir: str, row_limit: int | Non
     return exports.read_csv(spark, folder, ranking.schema)
 
 
-def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current customers and purchases as enveloped, keyed records on 3 partitions."""
+def publish_events(spark: SparkSession, data_dir: str, kafka_servers: str | None = None) -> DataFrame:
+    """Publish current customers and purchases as enveloped, keyed records; return them.
+
+    Each row becomes one record on its topic (``customers`` or ``purchases``),
+    keyed by customer_id, on partition pmod(hash(key), 3) so a customer's
+    records share a partition. With ``kafka_servers`` the records go to Kafka
+    with acks=all, 3 retries and gzip; otherwise they are written as Parquet
+    record files. The written records are read back and returned.
+    """
     inputs = Inputs(spark, data_dir)
     parts = []
     for rows, payload, columns in (
@@ -47,14 +54,30 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
         records = encode_records(rows, payload, columns)
         parts.append(
             records.select(
+                F.col("key").cast("binary").alias("key"),
+                F.col("value").cast("binary").alias("value"),
                 F.lit(payload.topic).alias("topic"),
-                "key",
                 keyed_partition("key").alias("partition"),
-                "value",
-                "event_type",
+                F.col("sent_at").alias("timestamp"),
             )
         )
-    return parts[0].unionByName(parts[1])
+    records = parts[0].unionByName(parts[1])
+    if kafka_servers is not None:
+        for topic in (CUSTOMER.topic, PURCHASE.topic):
+            publish(records.where(F.col("topic") == topic), kafka=kafka_sink_options(kafka_servers, topic))
+        return records.select("topic", F.col("key").cast("string").alias("key"), "partition",
+                              F.col("value").cast("string").alias("value"),
+                              F.get_json_object(F.col("value").cast("string"), "$.event_type").alias("event_type"))
+    folder = join_path(work_root(spark, "publish_events"), "topics")
+    publish(records, path=folder, partition_by="topic")
+    written = spark.read.parquet(folder)
+    return written.select(
+        "topic",
+        F.col("key").cast("string").alias("key"),
+        "partition",
+        F.col("value").cast("string").alias("value"),
+        F.get_json_object(F.col("value").cast("string"), "$.event_type").alias("event_type"),
+    )
 
 
 def topic_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 
 STRING = T.StringType()
 MONEY = T.DecimalType(10, 2)
-MONEY_SUM = T.DecimalType(20, 2)
 
 # The record layout of a topic, identical to Spark's Kafka source schema.
 RECORD_SCHEMA = T.StructType(
@@ -69,17 +68,6 @@ class Payload:
             ]
         )
 
-    def typed_schema(self) -> T.StructType:
-        fields = []
-        for name, wire_type in self.wire:
-            if name in self.timestamps:
-                fields.append(T.StructField(name, T.TimestampType()))
-            elif name in self.dates:
-                fields.append(T.StructField(name, T.DateType()))
-            else:
-                fields.append(T.StructField(name, wire_type))
-        return T.StructType(fields)
-
 
 CUSTOMER = Payload(
     name="customers",
@@ -147,19 +135,6 @@ PURCHASE = Payload(
     ),
 )
 
-# Columns every decoded row carries ahead of its payload fields.
-DECODED_PREFIX = [
-    T.StructField("topic", STRING),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("record_key", STRING),
-    T.StructField("broker_time", T.TimestampType()),
-    T.StructField("payload_ok", T.BooleanType()),
-    T.StructField("event_type", STRING),
-    T.StructField("sent_at", T.TimestampType()),
-]
-
-
 @dataclass(frozen=True)
 class TableSpec:
     """A keyed warehouse table: columns, primary key, partitioning, clustering."""

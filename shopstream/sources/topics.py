@@ -122,11 +122,23 @@ def keyed_partition(key_col: str = "key", partitions: int = TOPIC_PARTITIONS) ->
     return F.pmod(F.xxhash64(F.col(key_col)), F.lit(partitions)).cast("int")
 
 
-def publish(records: DataFrame, kafka: Mapping[str, str] | None = None, path: str | None = None) -> None:
-    """Write enveloped records to Kafka, or to Parquet record files when offline."""
+def publish(
+    records: DataFrame,
+    kafka: Mapping[str, str] | None = None,
+    path: str | None = None,
+    partition_by: str | None = None,
+) -> None:
+    """Write enveloped records to Kafka, or to Parquet record files when offline.
+
+    The Kafka sink takes key, value and the target partition from the rows,
+    and the producer settings (acks, retries, compression) from ``kafka``.
+    """
     if kafka is not None:
-        records.select(F.col("key").cast("binary"), F.col("value").cast("binary")).write.format("kafka").options(
-            **kafka
-        ).save()
+        records.select(
+            F.col("key").cast("binary"), F.col("value").cast("binary"), F.col("partition")
+        ).write.format("kafka").options(**kafka).save()
     else:
-        records.write.mode("overwrite").parquet(path)
+        writer = records.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)

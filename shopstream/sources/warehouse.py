@@ -128,13 +128,6 @@ def compact(spark: SparkSession, log: ChangeLog, target_root: str, version: tupl
     return target
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def table_file(data_dir: str, name: str) -> str:
     """Where a named input table lives inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir else join_path(data_dir, f"{name}.parquet")
