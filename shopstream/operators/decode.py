@@ -80,9 +80,10 @@ def decode_records(
         F.when(ok, F.col("_envelope.event_type")).alias("event_type"),
         F.when(ok, parse_iso_timestamp(F.col("_envelope.timestamp"))).alias("sent_at"),
     ]
+    # A field of a missing or non-object ``data`` is already null.
     for name in payload.field_names:
         raw = F.col(f"_envelope.data.{name}")
-        payload_cols.append(F.when(ok, _typed_field(payload, name, raw)).alias(name))
+        payload_cols.append(_typed_field(payload, name, raw).alias(name))
     return parsed.select(
         "topic",
         "partition",

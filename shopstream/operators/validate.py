@@ -55,11 +55,9 @@ def with_reject_reason(decoded: DataFrame, payload: Payload) -> DataFrame:
 
 def accepted(decoded: DataFrame, payload: Payload) -> DataFrame:
     """Rows that pass validation, with customer_id and purchase_id lower-cased."""
-    rows = with_reject_reason(decoded, payload).where(F.col("reject_reason").isNull())
-    rows = rows.drop("reject_reason").withColumn("customer_id", F.lower("customer_id"))
-    if payload is PURCHASE:
-        rows = rows.withColumn("purchase_id", F.lower("purchase_id"))
-    return rows
+    lowered = {"customer_id", "purchase_id"} if payload is PURCHASE else {"customer_id"}
+    columns = [F.lower(F.col(c)).alias(c) if c in lowered else F.col(c) for c in decoded.columns]
+    return decoded.where(reject_reason(payload).isNull()).select(*columns)
 
 
 def rejected(decoded: DataFrame, payload: Payload) -> DataFrame:

@@ -80,8 +80,11 @@ def read_topic_stream(
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """A topic's records as a batch DataFrame (Parquet record files)."""
-    return spark.read.parquet(path).select(*RECORD_COLUMNS)
+    """A topic's records as a batch DataFrame (Parquet record files).
+
+    The record schema is given, so no file footers are read to infer it.
+    """
+    return spark.read.schema(RECORD_SCHEMA).parquet(path).select(*RECORD_COLUMNS)
 
 
 def from_offsets(records: DataFrame, start: DataFrame) -> DataFrame:
