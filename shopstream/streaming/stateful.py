@@ -18,7 +18,6 @@ the RocksDB state store provider for large topics.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.operators.quality import throughput_counts
