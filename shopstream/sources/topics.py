@@ -73,12 +73,22 @@ def read_topic_stream(
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if "://" not in path and os.path.isfile(path):
-        folder, name = os.path.split(path)
+    if _is_local_file(path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
+def _is_local_file(path: str) -> bool:
+    """True for a plain or file: path naming a single local file."""
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" in local:
+        return False
+    while local.startswith("//"):
+        local = local[1:]
+    return os.path.isfile(local)
+
+
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """A topic's records as a batch DataFrame (Parquet record files).
 
