@@ -54,18 +54,36 @@ def work_root(spark: SparkSession, purpose: str) -> str:
     return join_path(base, "shopstream", purpose, uuid.uuid4().hex)
 
 
+BUCKET_COLUMN = "key_bucket"
+
+
 @dataclass
 class ChangeLog:
-    """One keyed table stored as a change log under ``root``."""
+    """One keyed table stored as a change log under ``root``.
+
+    With ``bucket_by`` the change rows are also split into ``buckets`` hash
+    buckets of that key column (a folder each), so reading the changes of a
+    set of keys touches only the buckets those keys fall in.
+    """
 
     spec: TableSpec
     root: str
     data_schema: T.StructType
+    bucket_by: str | None = None
+    buckets: int = 64
 
     @property
     def path(self) -> str:
         return join_path(self.root, self.spec.name)
 
+    def _folder_columns(self) -> list[str]:
+        if self.spec.partition_by:
+            return [self.spec.partition_by]
+        return [BUCKET_COLUMN] if self.bucket_by else []
+
+    def bucket_of(self, column: str | None = None) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(column or self.bucket_by)), F.lit(self.buckets)).cast("int")
+
     def read_schema(self) -> T.StructType:
         fields = list(self.data_schema.fields)
         fields.append(T.StructField(SOURCE_COLUMN, T.StringType()))
@@ -73,14 +91,29 @@ class ChangeLog:
         if self.spec.partition_by:
             part = [f for f in fields if f.name == self.spec.partition_by]
             fields = [f for f in fields if f.name != self.spec.partition_by] + part
+        elif self.bucket_by:
+            fields.append(T.StructField(BUCKET_COLUMN, T.IntegerType()))
         return T.StructType(fields)
 
     def create(self, spark: SparkSession) -> None:
         """Create the table's folder if missing (an empty, partitioned write)."""
         empty = spark.createDataFrame([], self.read_schema())
-        partition_cols = [SOURCE_COLUMN, BATCH_COLUMN] + ([self.spec.partition_by] if self.spec.partition_by else [])
+        partition_cols = [SOURCE_COLUMN, BATCH_COLUMN] + self._folder_columns()
         empty.write.mode("ignore").partitionBy(*partition_cols).parquet(self.path)
 
+    def changes_for(self, spark: SparkSession, keys: DataFrame) -> DataFrame:
+        """Change rows whose bucketed key is among ``keys`` (a one-column DataFrame).
+
+        The keys' buckets (at most ``buckets`` numbers) are looked up first, so
+        only those bucket folders are read; the rows are then semi-joined with
+        the keys themselves.
+        """
+        if not self.bucket_by:
+            return self.changes(spark).join(keys, self.spec.key[: len(keys.columns)], "left_semi")
+        touched = [r[0] for r in keys.select(self.bucket_of(keys.columns[0])).distinct().collect()]
+        rows = self.changes(spark).where(F.col(BUCKET_COLUMN).isin(touched))
+        return rows.join(keys.withColumnRenamed(keys.columns[0], self.bucket_by), self.bucket_by, "left_semi")
+
     def write_batch(self, changes: DataFrame, source: str, batch_id: int) -> None:
         """Write one batch of change rows, replacing that batch's earlier attempt.
 
@@ -92,11 +125,14 @@ class ChangeLog:
         """
         target = join_path(self.path, f"{SOURCE_COLUMN}={source}", f"{BATCH_COLUMN}={batch_id}")
         rows = changes.select(*[f.name for f in self.data_schema.fields])
-        if self.spec.partition_by:
+        folders = self._folder_columns()
+        if self.bucket_by and not self.spec.partition_by:
+            rows = rows.withColumn(BUCKET_COLUMN, self.bucket_of())
+        if folders:
             tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            spread = rows.repartition(tasks, F.col(self.spec.partition_by))
-            laid_out = sort_for_storage(spread, self.spec.clustering, self.spec.partition_by)
-            laid_out.write.mode("overwrite").partitionBy(self.spec.partition_by).parquet(target)
+            spread = rows.repartition(tasks, F.col(folders[0]))
+            laid_out = sort_for_storage(spread, self.spec.clustering, folders[0])
+            laid_out.write.mode("overwrite").partitionBy(*folders).parquet(target)
         else:
             rows.write.mode("overwrite").parquet(target)
 
