@@ -145,6 +145,9 @@ class TableSpec:
     partition_by: str | None = None
     # (column, descending) pairs in storage order within a partition.
     clustering: tuple[tuple[str, bool], ...] = ()
+    # Columns looked up by equality that the compacted files index with
+    # Parquet bloom filters, so point reads skip row groups without the value.
+    bloom_filters: tuple[str, ...] = ()
 
 
 CUSTOMER_COLUMNS = (
@@ -180,13 +183,14 @@ PURCHASE_COLUMNS = (
     "created_at",
 )
 
-CUSTOMERS = TableSpec("customers", CUSTOMER_COLUMNS, ("customer_id",))
+CUSTOMERS = TableSpec("customers", CUSTOMER_COLUMNS, ("customer_id",), bloom_filters=("email", "city"))
 
 PURCHASES = TableSpec(
     "purchases",
     PURCHASE_COLUMNS,
     ("customer_id", "purchase_id"),
     clustering=(("customer_id", False), ("purchase_id", True)),
+    bloom_filters=("product_category",),
 )
 
 PURCHASES_BY_DATE = TableSpec(

@@ -158,6 +158,11 @@ def compact(spark: SparkSession, log: ChangeLog, target_root: str, version: tupl
         rows = rows.repartitionByRange(*[F.col(c) for c in order])
     rows = sort_for_storage(rows, log.spec.clustering, log.spec.partition_by)
     writer = rows.write.mode("errorifexists")
+    for column in log.spec.bloom_filters:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+    if log.spec.bloom_filters:
+        # Size each filter to the distinct values actually written.
+        writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")
     if log.spec.partition_by:
         writer = writer.partitionBy(log.spec.partition_by)
     writer.parquet(target)
