@@ -60,6 +60,7 @@ def customer_totals(customers: DataFrame) -> DataFrame:
 
 
 def gender_distribution(customers: DataFrame) -> DataFrame:
+    """Customers per gender value, null being its own group."""
     return customers.groupBy("gender").agg(_count().alias("customers"))
 
 
@@ -112,6 +113,7 @@ def purchase_totals(purchases: DataFrame) -> DataFrame:
 
 
 def category_stats(purchases: DataFrame) -> DataFrame:
+    """Purchases (rows) and revenue per product category."""
     return purchases.groupBy("product_category").agg(
         _count().alias("purchases"), money_sum("total_amount").alias("revenue")
     )
@@ -128,21 +130,25 @@ def top_categories(purchases: DataFrame) -> DataFrame:
 
 
 def payment_distribution(purchases: DataFrame) -> DataFrame:
+    """Purchases per payment method, null being its own group."""
     return purchases.groupBy("payment_method").agg(_count().alias("purchases"))
 
 
 def payment_by_category(purchases: DataFrame) -> DataFrame:
+    """Purchases per category and payment method, with the method's share of the category."""
     counts = purchases.groupBy("product_category", "payment_method").agg(_count().alias("purchases"))
     in_category = F.sum("purchases").over(Window.partitionBy("product_category"))
     return counts.withColumn("share", ratio(F.col("purchases"), in_category))
 
 
 def quantity_distribution(purchases: DataFrame) -> DataFrame:
+    """Purchases and units per category and quantity."""
     counts = purchases.groupBy("product_category", "quantity").agg(_count().alias("purchases"))
     return counts.withColumn("units", (F.col("quantity").cast("long") * F.col("purchases")))
 
 
 def discount_usage(purchases: DataFrame) -> DataFrame:
+    """Per category: purchases, discounted purchases and their share, total discount and tax."""
     usage = purchases.groupBy("product_category").agg(
         _count().alias("purchases"),
         F.count_if(F.col("discount_amount") > 0).alias("discounted"),
@@ -180,6 +186,7 @@ def _day(c: str = "purchase_date") -> Column:
 
 
 def daily_revenue(purchases: DataFrame) -> DataFrame:
+    """Purchases, revenue and distinct buyers per UTC purchase day."""
     return purchases.groupBy(_day().alias("day")).agg(
         _count().alias("purchases"),
         money_sum("total_amount").alias("revenue"),
@@ -188,12 +195,14 @@ def daily_revenue(purchases: DataFrame) -> DataFrame:
 
 
 def category_daily_revenue(purchases: DataFrame) -> DataFrame:
+    """Purchases and revenue per category and UTC purchase day."""
     return purchases.groupBy("product_category", _day().alias("day")).agg(
         _count().alias("purchases"), money_sum("total_amount").alias("revenue")
     )
 
 
 def monthly_category_share(purchases: DataFrame) -> DataFrame:
+    """Each category's share of a calendar month's purchases, months pooled across years."""
     counts = purchases.groupBy(
         F.month("purchase_date").cast("int").alias("month"), "product_category"
     ).agg(_count().alias("purchases"))
@@ -202,6 +211,7 @@ def monthly_category_share(purchases: DataFrame) -> DataFrame:
 
 
 def store_revenue(purchases: DataFrame) -> DataFrame:
+    """Purchases, revenue and distinct buyers per store, ranked by revenue."""
     stores = purchases.groupBy("store_location").agg(
         _count().alias("purchases"),
         money_sum("total_amount").alias("revenue"),
@@ -212,12 +222,14 @@ def store_revenue(purchases: DataFrame) -> DataFrame:
 
 
 def hourly_purchase_profile(purchases: DataFrame) -> DataFrame:
+    """Purchases and revenue per UTC hour of day."""
     return purchases.groupBy(F.hour("purchase_date").cast("int").alias("hour")).agg(
         _count().alias("purchases"), money_sum("total_amount").alias("revenue")
     )
 
 
 def running_category_revenue(purchases: DataFrame) -> DataFrame:
+    """Daily revenue per category with its running total over the category's days."""
     daily = purchases.groupBy("product_category", _day().alias("day")).agg(
         money_sum("total_amount").alias("revenue")
     )
@@ -245,6 +257,7 @@ def moving_average_revenue(purchases: DataFrame, days: int = 7) -> DataFrame:
 
 
 def top_products(purchases: DataFrame, k: int = 20) -> DataFrame:
+    """The k products selling the most units, with purchases and revenue."""
     products = purchases.groupBy("product_name").agg(
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"),
         _count().alias("purchases"),
@@ -351,11 +364,13 @@ def customer_summary(purchases: DataFrame, as_of: dt.datetime | Column) -> DataF
 
 
 def top_customers_by_spend(summary: DataFrame, k: int = 10) -> DataFrame:
+    """The k customers who spent the most, with their summary figures."""
     top = _top(summary, k, F.col("total_spent").desc_nulls_last(), F.col("customer_id").asc())
     return top.select("rank", "customer_id", "total_purchases", "total_spent", "average_order_value")
 
 
 def customer_purchase_frequency(summary: DataFrame) -> DataFrame:
+    """Customers and their revenue per number of purchases made."""
     return summary.groupBy(F.col("total_purchases").alias("purchases_per_customer")).agg(
         _count().alias("customers"), F.sum("total_spent").cast("decimal(20,2)").alias("revenue")
     )
@@ -401,10 +416,12 @@ def _revenue_by_customer_attribute(purchases: DataFrame, customers: DataFrame, a
 
 
 def revenue_by_state(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    """Purchases, revenue and buyers per state of the buying customer."""
     return _revenue_by_customer_attribute(purchases, customers, F.col("state"), "state")
 
 
 def revenue_by_gender(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    """Purchases, revenue and average order value per customer gender."""
     grouped = _revenue_by_customer_attribute(purchases, customers, F.col("gender"), "gender")
     return grouped.select(
         "gender",
@@ -443,6 +460,7 @@ def age_band(born: Column, on: Column) -> Column:
 
 
 def revenue_by_age_band(purchases: DataFrame, customers: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Purchases, revenue and buyers per customer age band on ``as_of``."""
     on = F.lit(str(as_of)[:10]).cast("date")
     return _revenue_by_customer_attribute(purchases, customers, age_band(F.col("date_of_birth"), on), "age_band")
 
