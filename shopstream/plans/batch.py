@@ -28,10 +28,12 @@ DEFAULT_AS_OF = dt.datetime(2026, 4, 1)
 
 
 def decode_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase topic record decoded into typed fields, repeats kept."""
     return Inputs(spark, data_dir).decoded(PURCHASE)
 
 
 def decode_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer topic record decoded into typed fields, repeats kept."""
     return Inputs(spark, data_dir).decoded(CUSTOMER)
 
 
@@ -42,6 +44,7 @@ def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected records per topic and reason, with their share of the topic's distinct records."""
     return quality.reject_summary(Inputs(spark, data_dir).checked_both)
 
 
@@ -67,10 +70,12 @@ def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct accepted purchase records by whole days between purchase time and broker time."""
     return quality.late_arrivals(Inputs(spark, data_dir).accepted(PURCHASE))
 
 
 def ingest_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and broker minute: events, errors, running totals and running rate."""
     return quality.ingest_throughput(Inputs(spark, data_dir).checked_both)
 
 
@@ -83,14 +88,17 @@ def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases table as an upserting ingest leaves it."""
     return Inputs(spark, data_dir).purchases
 
 
 def project_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day-keyed purchases table: latest row per (day, time, purchase_id)."""
     return by_date(Inputs(spark, data_dir).accepted(PURCHASE, distinct=False))
 
 
 def project_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category-keyed purchases table: latest row per (category, date, purchase_id)."""
     return by_category(Inputs(spark, data_dir).accepted(PURCHASE, distinct=False))
 
 
@@ -101,14 +109,17 @@ def build_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted customer version with its validity interval, in arrival order."""
     return versions_of(Inputs(spark, data_dir).accepted(CUSTOMER))
 
 
 def known_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct ids of all accepted customer records."""
     return reports.known_customers(Inputs(spark, data_dir).accepted(CUSTOMER, distinct=False))
 
 
 def customer_summary(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per-customer purchase summary stamped with ``as_of``."""
     return reports.customer_summary(Inputs(spark, data_dir).purchases, as_of)
 
 
@@ -161,49 +172,59 @@ approx_daily_unique_customers = _purchases(reports.approx_daily_unique_customers
 
 
 def statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-row customer and purchase statistics report."""
     inputs = Inputs(spark, data_dir)
     return quality.statistics_report(inputs.customers, inputs.purchases)
 
 
 def revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and buyers per state of the current customers."""
     inputs = Inputs(spark, data_dir)
     return reports.revenue_by_state(inputs.purchases, inputs.customers)
 
 
 def revenue_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, purchases and average order value per customer gender."""
     inputs = Inputs(spark, data_dir)
     return reports.revenue_by_gender(inputs.purchases, inputs.customers)
 
 
 def revenue_by_age_band(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF.date()) -> DataFrame:
+    """Revenue and buyers per customer age band on ``as_of``."""
     inputs = Inputs(spark, data_dir)
     return reports.revenue_by_age_band(inputs.purchases, inputs.customers, as_of)
 
 
 def orphan_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current purchases whose customer has no customer record."""
     inputs = Inputs(spark, data_dir)
     return reports.orphan_purchases(inputs.purchases, inputs.customers)
 
 
 def inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current customers with no current purchase."""
     inputs = Inputs(spark, data_dir)
     return reports.inactive_customers(inputs.customers, inputs.purchases)
 
 
 def top_customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten customers who spent the most."""
     return reports.top_customers_by_spend(customer_summary(spark, data_dir))
 
 
 def customer_purchase_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers made each number of purchases, with their revenue."""
     return reports.customer_purchase_frequency(customer_summary(spark, data_dir))
 
 
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current customer's demographics with purchase summary figures."""
     inputs = Inputs(spark, data_dir)
     return reports.customer_profiles(inputs.customers, reports.customer_summary(inputs.purchases, DEFAULT_AS_OF))
 
 
 def summaries_by_id(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Customer summaries for the requested ids (lower-cased, repeats and unknowns ignored)."""
     inputs = Inputs(spark, data_dir)
     return reports.rows_for_ids(reports.customer_summary(inputs.purchases, as_of), inputs.table("id_lookups"))
 
@@ -212,6 +233,7 @@ def summaries_by_id(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEF
 
 
 def customers_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current customers for the requested ids (lower-cased, repeats and unknowns ignored)."""
     inputs = Inputs(spark, data_dir)
     return lookups.customers_by_id(inputs.customers, inputs.table("id_lookups"))
 
@@ -224,6 +246,7 @@ def customers_by_email(spark: SparkSession, data_dir: str, email: str | None = N
 
 
 def customers_by_city(spark: SparkSession, data_dir: str, city: str = "Marquibar Falls") -> DataFrame:
+    """Current customers living in one city (exact text)."""
     return lookups.customers_by_city(Inputs(spark, data_dir).customers, city)
 
 
@@ -234,10 +257,12 @@ def customer_purchases(
     purchase_id: str | None = None,
     limit: int | None = None,
 ) -> DataFrame:
+    """One customer's current purchases by purchase_id descending."""
     return lookups.customer_purchases(Inputs(spark, data_dir).purchases, customer_id, purchase_id, limit)
 
 
 def purchases_with_category(spark: SparkSession, data_dir: str, category: str = "Home & Garden") -> DataFrame:
+    """Current purchases of one exact product category."""
     return lookups.purchases_with_category(Inputs(spark, data_dir).purchases, category)
 
 
@@ -259,6 +284,7 @@ def purchases_in_range(
     end: str = "2025-12-08 00:00:00",
     limit: int | None = None,
 ) -> DataFrame:
+    """Day-keyed purchases with start <= time < end, newest first."""
     return lookups.purchases_in_range(project_by_date(spark, data_dir), start, end, limit)
 
 
@@ -270,6 +296,7 @@ def category_timeline(
     end: str = "2026-01-01 00:00:00",
     limit: int | None = None,
 ) -> DataFrame:
+    """One category's purchases over [start, end), newest first."""
     return lookups.category_timeline(project_by_category(spark, data_dir), category, start, end, limit)
 
 
@@ -282,5 +309,6 @@ def events_by_type(
     processed: bool | None = None,
     limit: int | None = None,
 ) -> DataFrame:
+    """Event log rows of one type over [start, end), newest first."""
     return lookups.events_by_type(build_event_log(spark, data_dir), event_type, start, end, processed, limit)
 

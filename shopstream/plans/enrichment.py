@@ -11,21 +11,25 @@ DEFAULT_SEED = 42
 
 
 def normalize_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order line's list price clamped to its category band and snapped to the price grid."""
     inputs = Inputs(spark, data_dir)
     return enrich.normalize_prices(inputs.table("order_lines"), inputs.table("price_bands"))
 
 
 def price_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order line priced: normalised unit price, discount, 8% tax and total."""
     inputs = Inputs(spark, data_dir)
     return enrich.price_purchases(inputs.table("order_lines"), inputs.table("price_bands"))
 
 
 def assign_weighted(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Each order line's payment method and month-weighted category drawn from the weight table."""
     inputs = Inputs(spark, data_dir)
     return enrich.assign_weighted(inputs.table("order_lines"), inputs.table("label_weights"), seed)
 
 
 def assign_customers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Order lines without a customer given a uniformly drawn current customer."""
     inputs = Inputs(spark, data_dir)
     return enrich.assign_customers(inputs.table("order_lines"), inputs.customers, seed)
 
