@@ -131,3 +131,27 @@ def test_synthetic_tables_are_reproducible(spark):
     rows = a.collect()
     assert all(D("5.00") <= r.product_price <= D("50.00") and 1 <= r.quantity <= 10 for r in rows)
     assert {r.customer_id for r in rows} <= {r.customer_id for r in customers.collect()}
+
+
+def test_synthesized_purchases_follow_the_configured_rules(spark):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from shopstream.plans import enrichment
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "sf0.01")
+    purchases = enrichment.synthesize_tables(spark, folder)
+    lines = spark.read.parquet(os.path.join(folder, "order_lines.parquet")).count()
+    assert purchases.count() == lines
+    assert purchases.select("purchase_id").distinct().count() == lines
+    bands = spark.read.parquet(os.path.join(folder, "price_bands.parquet"))
+    joined = purchases.join(bands, "product_category", "left")
+    outside = joined.where(
+        (F.col("product_price") < F.coalesce("min_price", F.lit(D("10.00"))))
+        | (F.col("product_price") > F.coalesce("max_price", F.lit(D("100.00"))))
+    )
+    assert outside.count() == 0
+    assert purchases.where("quantity < 1 or quantity > 10").count() == 0
+    assert purchases.where(F.col("customer_id").rlike("^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$")).count() == lines
