@@ -155,3 +155,26 @@ def test_synthesized_purchases_follow_the_configured_rules(spark):
     assert outside.count() == 0
     assert purchases.where("quantity < 1 or quantity > 10").count() == 0
     assert purchases.where(F.col("customer_id").rlike("^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$")).count() == lines
+
+
+def test_weighted_payment_shares_approach_the_weights(spark):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from shopstream.plans import enrichment
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "sf0.1")
+    drawn = enrichment.assign_weighted(spark, folder)
+    n = drawn.count()
+    shares = {r.payment_method: r["count"] / n for r in drawn.groupBy("payment_method").count().collect()}
+    weights = (
+        spark.read.parquet(os.path.join(folder, "label_weights.parquet"))
+        .where(F.col("attribute") == "payment_method")
+        .dropDuplicates(["attribute", "group_key", "position"])
+        .collect()
+    )
+    total = sum(w.weight for w in weights)
+    for w in weights:
+        assert abs(shares.get(w.label, 0.0) - w.weight / total) < 0.02
