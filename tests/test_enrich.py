@@ -178,3 +178,33 @@ def test_weighted_payment_shares_approach_the_weights(spark):
     total = sum(w.weight for w in weights)
     for w in weights:
         assert abs(shares.get(w.label, 0.0) - w.weight / total) < 0.02
+
+
+def test_seasonal_category_shares_approach_each_months_weights(spark):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from shopstream.plans import enrichment
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "sf0.1")
+    lines = spark.read.parquet(os.path.join(folder, "order_lines.parquet")).select(
+        "line_id", F.month("purchase_date").cast("string").alias("month")
+    )
+    drawn = enrichment.assign_weighted(spark, folder).join(lines, "line_id")
+    counts = {(r.month, r.season_category): r["count"] for r in drawn.groupBy("month", "season_category").count().collect()}
+    per_month = {r.month: r["count"] for r in drawn.groupBy("month").count().collect()}
+    weights = (
+        spark.read.parquet(os.path.join(folder, "label_weights.parquet"))
+        .where(F.col("attribute") == "product_category")
+        .dropDuplicates(["attribute", "group_key", "position"])
+        .collect()
+    )
+    totals = {}
+    for w in weights:
+        totals[w.group_key] = totals.get(w.group_key, 0.0) + w.weight
+    for w in weights:
+        if w.group_key in per_month:
+            share = counts.get((w.group_key, w.label), 0) / per_month[w.group_key]
+            assert abs(share - w.weight / totals[w.group_key]) < 0.05
