@@ -34,18 +34,19 @@ CONTRACT_SHORT = """
 WITH RECURSIVE step(step_no, piece, ids) AS (
   SELECT 0, piece, ids FROM pieces
   UNION ALL
-  SELECT step_no + 1, piece,
-         list_concat(list_append(list_slice(ids, 1, hit - 1), merged), list_slice(ids, hit + 2, len(ids)))
-  FROM (
-    SELECT p.step_no, p.piece, any_value(p.ids) AS ids, min(m.merged) AS merged,
-           arg_min(p.pos, m.merged::BIGINT * 1048576 + p.pos) AS hit
+  SELECT s.step_no + 1, s.piece, list_concat(list_append(list_slice(s.ids, 1, hit - 1), merged), list_slice(s.ids, hit + 2, len(s.ids)))
+  FROM step s JOIN (
+    SELECT piece, (lowest // 1048576)::INTEGER AS merged, lowest % 1048576 AS hit
     FROM (
-      SELECT step_no, piece, ids, unnest(list_slice(ids, 1, len(ids) - 1)) AS l,
-             unnest(list_slice(ids, 2, len(ids))) AS r, unnest(range(1, len(ids))) AS pos
-      FROM step
-    ) p JOIN merges m ON m.l = p.l AND m.r = p.r
-    GROUP BY p.step_no, p.piece
-  )
+      SELECT p.piece, min(m.merged::BIGINT * 1048576 + p.pos) AS lowest
+      FROM (
+        SELECT piece, unnest(list_slice(ids, 1, len(ids) - 1)) AS l,
+               unnest(list_slice(ids, 2, len(ids))) AS r, unnest(range(1, len(ids))) AS pos
+        FROM step
+      ) p JOIN merges m ON m.l = p.l AND m.r = p.r
+      GROUP BY p.piece
+    )
+  ) h ON h.piece = s.piece
 )
 SELECT arg_max(ids, step_no) AS ids FROM step GROUP BY piece ORDER BY piece
 """
@@ -75,7 +76,7 @@ SELECT ids FROM step ORDER BY piece
 """
 
 DECODE = """
-SELECT t.text_no, string_agg(v.piece, '' ORDER BY t.pos) AS piece
+SELECT t.text_no, array_to_string(list(v.piece ORDER BY t.pos), '') AS piece
 FROM (SELECT text_no, unnest(ids) AS id, unnest(range(len(ids))) AS pos FROM texts) t
 JOIN vocabulary v ON v.id = t.id
 GROUP BY t.text_no ORDER BY t.text_no
@@ -119,6 +120,12 @@ class PairCoder:
     def byte_ids(self) -> np.ndarray:
         return np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
 
+    @cached_property
+    def packed_ranks(self) -> dict[str, bytes]:
+        """The ids of pieces that are entries of the vocabulary as they stand."""
+        whole = ((piece.decode("utf-8", "ignore"), piece, rank) for piece, rank in self.ranks.items())
+        return {text: np.int32(rank).tobytes() for text, piece, rank in whole if text.encode() == piece}
+
     @cached_property
     def known(self) -> dict[str, bytes]:
         return {}
@@ -146,11 +153,12 @@ class PairCoder:
 
     def _learn(self, words: set[str]) -> None:
         """Encode words not met before; each is cut by the pattern on its own."""
-        cut = {word: [piece.encode() for piece in self.pattern.findall(word)] for word in words}
-        pieces = list({piece for pieces in cut.values() for piece in pieces})
-        whole = {piece: np.int32(self.ranks[piece]).tobytes() for piece in pieces if piece in self.ranks}
-        rest = [piece for piece in pieces if piece not in whole]
-        whole.update(zip(rest, self._contract(rest), strict=True))
+        cut = {word: self.pattern.findall(word) for word in words}
+        pieces = {piece for pieces in cut.values() for piece in pieces}
+        whole = {piece: self.packed_ranks[piece] for piece in pieces if piece in self.packed_ranks}
+        whole.update((piece, self.known[piece]) for piece in pieces - whole.keys() if piece in self.known)
+        rest = list(pieces - whole.keys())
+        whole.update(zip(rest, self._contract([piece.encode() for piece in rest]), strict=True))
         for word, pieces in cut.items():
             self.known[word] = b"".join(map(whole.__getitem__, pieces))
 

@@ -11,7 +11,9 @@ from shopstream.llm.byte_pairs import decode_ids, encode_texts
 from shopstream.llm.decontaminate import find_benchmark_hits
 from shopstream.llm.labels import labelled_sample
 from shopstream.llm.languages import FIT_TEXTS, fit_languages, label_languages
+from shopstream.llm.pseudonyms import pseudonymise
 from shopstream.llm.quality import fit_quality, score_quality
+from shopstream.llm.quality_rules import apply_rules, fit_cutoffs
 from shopstream.llm.texts import read_table, remainder
 from shopstream.llm.toxicity import fit_passages, score_passages
 
@@ -20,6 +22,24 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret behind all pseudonyms: the session setting spark.shopstream.pseudonymKey."""
+    return spark.conf.get("spark.shopstream.pseudonymKey", "change-me")
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudonymise(documents, pseudonym_key(spark))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents the certified quality rules keep, with the measures behind them."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cutoffs = fit_cutoffs(labelled_sample(documents, read_table(spark, data_dir, "labels"), "quality"))
+    return apply_rules(documents, cutoffs).drop("text", "n_lines", "n_capitals")
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again: token counts, with digests of ids and bytes."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
