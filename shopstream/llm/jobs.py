@@ -11,6 +11,7 @@ from shopstream.llm.byte_pairs import decode_ids, encode_texts
 from shopstream.llm.decontaminate import find_benchmark_hits
 from shopstream.llm.labels import labelled_sample
 from shopstream.llm.languages import FIT_TEXTS, fit_languages, label_languages
+from shopstream.llm.near_duplicates import near_duplicates
 from shopstream.llm.pseudonyms import pseudonymise
 from shopstream.llm.quality import fit_quality, score_quality
 from shopstream.llm.quality_rules import apply_rules, fit_cutoffs
@@ -108,3 +109,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("quality").alias("score"),
         (F.col("quality") >= 0.7).cast("int").alias("predicted"),
     )
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose two-word shingles are at least 80 % alike; the first of each group is kept."""
+    groups = near_duplicates(read_table(spark, data_dir, "documents"), size=2, similarity=0.8)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))

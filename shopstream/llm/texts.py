@@ -84,7 +84,9 @@ INVERSE = pow(BASE, -1, 1 << 64)
 
 @cache
 def _powers(base: int, size: int) -> np.ndarray:
-    return np.multiply.accumulate(np.concatenate([[1], np.full(size - 1, base)]).astype(np.uint64))
+    factors = np.full(size, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
 
 
 def powers(base: int, count: int) -> np.ndarray:
