@@ -15,6 +15,7 @@ from shopstream.llm.near_duplicates import near_duplicates
 from shopstream.llm.pseudonyms import pseudonymise
 from shopstream.llm.quality import fit_quality, score_quality
 from shopstream.llm.quality_rules import apply_rules, fit_cutoffs
+from shopstream.llm.repeats import remove_repeats
 from shopstream.llm.texts import read_table, remainder
 from shopstream.llm.toxicity import fit_passages, score_passages
 
@@ -115,3 +116,9 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose two-word shingles are at least 80 % alike; the first of each group is kept."""
     groups = near_duplicates(read_table(spark, data_dir, "documents"), size=2, similarity=0.8)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove passages of 50 words and more that an earlier document already has."""
+    kept = remove_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
