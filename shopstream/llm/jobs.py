@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm.byte_pairs import decode_ids, encode_texts
+from shopstream.llm.class_model import fit_classes, score_texts
 from shopstream.llm.decontaminate import find_benchmark_hits
 from shopstream.llm.labels import labelled_sample
 from shopstream.llm.languages import FIT_TEXTS, fit_languages, label_languages
@@ -122,3 +123,12 @@ def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove passages of 50 words and more that an earlier document already has."""
     kept = remove_repeats(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a class-based language model; a seventh of them is held out."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = remainder("doc_id", 7) == 2
+    model = fit_classes(documents.where(~held_out))
+    scored = score_texts(documents, model)
+    return scored.withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("long")})
