@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopstream.functions.columns import parse_iso_date, parse_iso_timestamp, utf8_text
 from shopstream.schemas import Payload
@@ -62,7 +63,9 @@ def decode_records(
         if keep_value
         else []
     )
-    envelope = F.from_json(utf8_text("value"), payload.envelope_schema())
+    # Read as a list of one element, so that text after the object makes it invalid.
+    listed = F.concat(F.lit("["), utf8_text("value"), F.lit("]"))
+    envelopes = F.from_json(listed, T.ArrayType(payload.envelope_schema()))
     # The parse sits inside a one-element generator, so that filters on decoded
     # fields cannot be pushed below it and re-parse the JSON: each value is
     # parsed exactly once.
@@ -72,9 +75,9 @@ def decode_records(
         "offset",
         utf8_text("key").alias("record_key"),
         F.col("timestamp").alias("broker_time"),
-        F.inline(F.array(F.struct(envelope.alias("_envelope")))),
+        F.inline(F.array(F.struct(envelopes.alias("_envelopes")))),
         *extra,
-    )
+    ).withColumn("_envelope", F.when(F.size("_envelopes") == 1, F.get("_envelopes", F.lit(0))))
     ok = F.col("_envelope.data").isNotNull()
     payload_cols = [
         F.when(ok, F.col("_envelope.event_type")).alias("event_type"),

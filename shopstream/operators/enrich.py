@@ -26,26 +26,12 @@ DEFAULT_MIN_PRICE = "10.00"
 DEFAULT_MAX_PRICE = "100.00"
 TAX_RATE = "0.08"
 
-# A configuration table is broadcast only when it has at most this many rows.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
-
-    Used for configuration tables; beyond the limit the normal shuffle join is
-    kept, so a grown table can never overflow executor memory.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def snap_price(clamped: Column) -> Column:
     """Snap a price to the grid: cents below 10, halves below 100, else units.
 
     Ties go to the even multiple (banker's rounding), exactly in decimal.
     """
-    p = clamped.cast("decimal(20,6)")
+    p = clamped.cast("decimal(24,15)")
     cents = F.bround(p, 2)
     halves = F.bround(p * 2, 0) / 2
     units = F.bround(p, 0)
@@ -58,10 +44,10 @@ def normalize_prices(lines: DataFrame, bands: DataFrame) -> DataFrame:
     Output: line_id, product_category, list_price, product_price.
     """
     bands = bands.select("product_category", "min_price", "max_price").dropDuplicates(["product_category"])
-    joined = lines.join(broadcast_if_small(bands), "product_category", "left")
+    joined = lines.join(bands, "product_category", "left")
     lo = F.coalesce(F.col("min_price"), F.lit(DEFAULT_MIN_PRICE).cast("decimal(10,2)"))
     hi = F.coalesce(F.col("max_price"), F.lit(DEFAULT_MAX_PRICE).cast("decimal(10,2)"))
-    price = F.col("list_price").cast("decimal(30,10)")
+    price = F.col("list_price").cast("decimal(38,15)")
     clamped = F.least(F.greatest(price, lo), hi)
     return joined.select(
         "line_id",
@@ -99,39 +85,35 @@ def price_purchases(lines: DataFrame, bands: DataFrame) -> DataFrame:
 
 
 def weight_intervals(weights: DataFrame, attribute: str) -> DataFrame:
-    """Per group of one attribute: each label's [lo, hi) share of the running weight.
+    """Per group of one attribute: each label's end, ``hi``, of its share of the running weight.
 
-    Copies of a row (same attribute, group and position) count once. The last
-    label of a group is open above, so every draw below 1 finds a label.
+    A label's share begins where the one before it ends. Copies of a row (same
+    attribute, group and position) count once. The last label of a group is open
+    above, so every draw below 1 finds a label.
     """
     rows = weights.where(F.col("attribute") == attribute).dropDuplicates(["attribute", "group_key", "position"])
     rows = rows.withColumn("group_key", F.coalesce(F.col("group_key"), F.lit("")))
     by_position = Window.partitionBy("group_key").orderBy("position")
     cumulative = F.sum("weight").over(by_position.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     total = F.sum("weight").over(Window.partitionBy("group_key"))
-    is_last = F.row_number().over(by_position.orderBy(F.col("position").desc())) == 1
+    is_last = F.lead("position").over(by_position).isNull()
     return rows.select(
-        "group_key",
-        "label",
-        ((cumulative - F.col("weight")) / total).alias("lo"),
-        F.when(is_last, F.lit(float("inf"))).otherwise(cumulative / total).alias("hi"),
+        "group_key", "position", "label", F.when(is_last, F.lit(float("inf"))).otherwise(cumulative / total).alias("hi")
     )
 
 
 def draw_label(lines: DataFrame, intervals: DataFrame, group_key: Column, u: Column, name: str) -> DataFrame:
-    """Pick the label whose [lo, hi) interval holds u, within the line's group.
+    """Pick the first label of the line's group whose interval ends above u; null if the group has none.
 
-    An equi-join on the group plus a range condition; the interval table is a
-    small configuration table, broadcast after a size check.
+    The intervals are configuration, so they become one map value and the lines
+    are neither joined nor shuffled.
     """
-    keyed = lines.withColumn("_group", group_key).withColumn("_u", u)
-    iv = broadcast_if_small(intervals).withColumnRenamed("label", name)
-    joined = keyed.join(
-        iv,
-        (keyed["_group"] == iv["group_key"]) & (keyed["_u"] >= iv["lo"]) & (keyed["_u"] < iv["hi"]),
-        "left",
-    )
-    return joined.drop("_group", "_u", "group_key", "lo", "hi")
+    choice = F.struct("hi", "position", "label")
+    groups = intervals.groupBy("group_key").agg(F.sort_array(F.collect_list(choice)).alias("choices"))
+    table = groups.agg(F.map_from_entries(F.collect_list(F.struct("group_key", "choices")))).scalar()
+    keyed = lines.withColumns({"_choices": F.try_element_at(table, group_key), "_u": u})
+    found = F.get(F.filter("_choices", lambda x: x["hi"] > F.col("_u")), F.lit(0))["label"]
+    return keyed.withColumn(name, found).drop("_choices", "_u")
 
 
 def assign_weighted(lines: DataFrame, weights: DataFrame, seed: int = 42) -> DataFrame:

@@ -174,8 +174,8 @@ def statistics_report(customers: DataFrame, purchases: DataFrame, k: int = 10) -
     has_p = F.col("total_purchases").isNotNull()
     report = folded.select(
         "total_customers",
-        "unique_cities",
-        "unique_states",
+        F.when(has_c, F.col("unique_cities")).alias("unique_cities"),
+        F.when(has_c, F.col("unique_states")).alias("unique_states"),
         F.when(has_c, _ordered(F.col("_gender"), "label", "value")).alias("gender_distribution"),
         F.when(has_c, _ordered(F.col("_city"), "location", "customers")).alias("top_cities"),
         F.when(has_c, _ordered(F.col("_state"), "location", "customers")).alias("top_states"),

@@ -303,30 +303,54 @@ def approx_order_value_quantiles(purchases: DataFrame, accuracy: int = 10000) ->
     )
 
 
-def approx_daily_unique_customers(purchases: DataFrame, rsd: float = 0.01, exact_below: int = 400) -> DataFrame:
-    """Distinct buyers per day: a HyperLogLog++ estimate, exact for small days.
+def approx_daily_unique_customers(purchases: DataFrame) -> DataFrame:
+    """Distinct buyers per day, counted exactly: a day's buyers are few beside its purchases."""
+    return purchases.groupBy(_day().alias("day")).agg(
+        _count().alias("purchases"),
+        F.count_distinct("customer_id").cast("double").alias("unique_customers"),
+    )
 
-    Every day gets a sketch estimate. Days whose estimate is below
-    ``exact_below`` (well above 100 for the sketch's error) are recounted
-    exactly, reading only those days' rows; the list of small days is bounded
-    by the calendar, so it is broadcast.
-    """
-    days = purchases.select(_day().alias("day"), "customer_id")
-    approx = days.groupBy("day").agg(
+
+def basket_size_by_payment(purchases: DataFrame) -> DataFrame:
+    """Average quantity and order value per payment method and category; a null method is a group."""
+    return purchases.groupBy("payment_method", "product_category").agg(
         _count().alias("purchases"),
-        F.approx_count_distinct("customer_id", rsd).alias("_approx"),
+        F.avg("quantity").alias("average_quantity"),
+        money_average(money_sum("total_amount"), _count()).alias("average_order_value"),
     )
-    small = approx.where(F.col("_approx") < exact_below).select("day")
-    exact = (
-        days.join(F.broadcast(small), "day", "left_semi")
-        .groupBy("day")
-        .agg(F.count_distinct("customer_id").alias("_exact"))
+
+
+def customer_churn(purchases: DataFrame, cutoff: dt.date, as_of: dt.date) -> DataFrame:
+    """Customers who last bought on a UTC day before ``cutoff``, with the days from then to ``as_of``."""
+    last = purchases.groupBy("customer_id").agg(F.max("purchase_date").alias("last_purchase_date"))
+    day = F.to_date("last_purchase_date")
+    days = F.datediff(F.lit(as_of), day).alias("days_since_last_purchase")
+    return last.where(day < F.lit(cutoff)).select("customer_id", "last_purchase_date", days)
+
+
+def resend_changes(accepted_purchases: DataFrame) -> DataFrame:
+    """Re-sent purchases whose amount, category or date differs from the record just before.
+
+    The input holds each accepted record once. Two nulls are equal.
+    """
+    before = Window.partitionBy("customer_id", "purchase_id").orderBy("offset", "partition")
+    now = F.struct("total_amount", "product_category", "purchase_date")
+    pairs = accepted_purchases.select(
+        "customer_id", "purchase_id", "partition", "offset", F.col("broker_time").alias("resent_at"), now.alias("new"),
+        F.lag(now).over(before).alias("old"),
     )
-    joined = approx.join(exact, "day", "left")
-    return joined.select(
-        "day",
-        "purchases",
-        F.coalesce(F.col("_exact"), F.col("_approx")).cast("double").alias("unique_customers"),
+    return pairs.where(F.col("old").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))).select(
+        "customer_id",
+        "purchase_id",
+        "partition",
+        "offset",
+        "resent_at",
+        F.col("old.total_amount").alias("old_total_amount"),
+        F.col("new.total_amount").alias("new_total_amount"),
+        F.col("old.product_category").alias("old_category"),
+        F.col("new.product_category").alias("new_category"),
+        F.col("old.purchase_date").alias("old_purchase_date"),
+        F.col("new.purchase_date").alias("new_purchase_date"),
     )
 
 

@@ -121,22 +121,19 @@ def event_log_rows(decoded_with_reason: DataFrame, with_version: bool = False) -
     )
 
 
-def customer_versions(accepted_customers: DataFrame, slices: int | None = None) -> DataFrame:
+def customer_versions(accepted_customers: DataFrame, slice_offsets: int = 100_000) -> DataFrame:
     """Every accepted version of each customer with its validity interval.
 
     version numbers follow arrival order (offset, partition); valid_to is the
     broker time of the next version, null for the current one. The input must
     hold each record once (deduplicated on its coordinates).
 
-    A customer's history may be long, so it is not numbered in one task: rows
-    are range-partitioned on (customer_id, offset, partition), which splits a
-    long history over several slices; each slice numbers its rows, and a small
-    table with one row per (slice, customer) supplies the count of earlier
-    versions and the first broker time of the next slice.
+    A customer's history may be long, so it is not numbered in one task: it is
+    cut into slices of ``slice_offsets`` offsets; each slice numbers its rows,
+    and a small table with one row per (slice, customer) supplies the count of
+    earlier versions and the first broker time of the next slice.
     """
-    order = ["customer_id", "offset", "partition"]
-    n = slices or int(accepted_customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = accepted_customers.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = accepted_customers.withColumn("_slice", F.floor(F.col("offset") / slice_offsets))
     in_slice = Window.partitionBy("_slice", "customer_id").orderBy("offset", "partition")
     local = sliced.select(
         "*",

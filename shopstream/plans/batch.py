@@ -16,10 +16,12 @@ from shopstream.operators.tables import customer_versions as versions_of
 from shopstream.operators.tables import event_log_rows
 from shopstream.operators.tables import project_by_category as by_category
 from shopstream.operators.tables import project_by_date as by_date
-from shopstream.operators.decode import decode_records
-from shopstream.operators.validate import rejected, with_reject_reason
+from shopstream.operators.decode import decode_records, dedupe_records
+from shopstream.operators.validate import accepted, rejected, with_reject_reason
 from shopstream.plans.inputs import Inputs
 from shopstream.schemas import CUSTOMER, PURCHASE, STREAMING_EVENTS
+from shopstream.sources.topics import read_topic
+from shopstream.sources.warehouse import table_file
 
 # The time customer summaries are stamped with, unless a job passes another.
 DEFAULT_AS_OF = dt.datetime(2026, 4, 1)
@@ -169,6 +171,22 @@ top_products = _purchases(reports.top_products)
 recent_purchases_per_customer = _purchases(reports.recent_purchases_per_customer)
 approx_order_value_quantiles = _purchases(reports.approx_order_value_quantiles)
 approx_daily_unique_customers = _purchases(reports.approx_daily_unique_customers)
+basket_size_by_payment = _purchases(reports.basket_size_by_payment)
+
+
+def customer_churn(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2025, 12, 1), as_of: dt.date = dt.date(2026, 4, 1)
+) -> DataFrame:
+    """Customers whose last current purchase is older than ``cutoff``."""
+    return reports.customer_churn(Inputs(spark, data_dir).purchases, cutoff, as_of)
+
+
+def resend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed in re-sent purchases, over the purchase topic and its later corrections."""
+    inputs = Inputs(spark, data_dir)
+    corrections = read_topic(inputs.spark, table_file(data_dir, "correction_topic"))
+    records = dedupe_records(inputs.records(PURCHASE).unionByName(corrections))
+    return reports.resend_changes(accepted(decode_records(records, PURCHASE), PURCHASE))
 
 
 def statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def publish_events(spark: SparkSession, data_dir: str, kafka_servers: str | None
                               F.get_json_object(F.col("value").cast("string"), "$.event_type").alias("event_type"))
     folder = join_path(work_root(spark, "publish_events"), "topics")
     publish(records, path=folder, partition_by="topic")
-    written = spark.read.parquet(folder)
+    written = spark.read.schema(records.schema).parquet(folder)
     return written.select(
         "topic",
         F.col("key").cast("string").alias("key"),
@@ -106,7 +106,7 @@ def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         log: ChangeLog = warehouse.log(spec.name)
         path = compact(spark, log, target)
         changes = log.changes(spark).select("offset", "partition", "source").distinct().count()
-        compacted = spark.read.parquet(path)
+        compacted = spark.read.schema(log.current(spark).schema).parquet(path)
         parts.append((spec.name, int(changes), compacted))
     out = None
     for name, changes, compacted in parts:

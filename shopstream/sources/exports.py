@@ -15,7 +15,18 @@ JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "encoding": "UTF-8",
 }
-CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "quoteAll": "false", "escape": '"'}
+# Text comes back as it was: white space and line breaks stay, and null differs from empty.
+CSV_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "quoteAll": "false",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
+    "emptyValue": "",
+    "multiLine": "true",
+}
 
 
 def write_json_lines(df: DataFrame, folder: str) -> None:

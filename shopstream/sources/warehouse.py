@@ -117,11 +117,9 @@ class ChangeLog:
     def write_batch(self, changes: DataFrame, source: str, batch_id: int) -> None:
         """Write one batch of change rows, replacing that batch's earlier attempt.
 
-        A partitioned table's rows are hashed on the partition column into the
-        session's shuffle partition count, so each partition value is written
-        by one task as one file per batch, and the many folders of a batch are
-        spread evenly over the tasks. A micro-batch is bounded by its trigger,
-        which bounds the rows any one task writes.
+        A partitioned table's rows are rebalanced on the partition column, so a
+        small folder gets one file per batch, and a folder with much of the batch
+        is split over several tasks.
         """
         target = join_path(self.path, f"{SOURCE_COLUMN}={source}", f"{BATCH_COLUMN}={batch_id}")
         rows = changes.select(*[f.name for f in self.data_schema.fields])
@@ -129,8 +127,7 @@ class ChangeLog:
         if self.bucket_by and not self.spec.partition_by:
             rows = rows.withColumn(BUCKET_COLUMN, self.bucket_of())
         if folders:
-            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            spread = rows.repartition(tasks, F.col(folders[0]))
+            spread = rows.hint("rebalance", F.col(folders[0]))
             laid_out = sort_for_storage(spread, self.spec.clustering, folders[0])
             laid_out.write.mode("overwrite").partitionBy(*folders).parquet(target)
         else:

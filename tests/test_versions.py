@@ -26,7 +26,7 @@ def one_window(accepted):
     )
 
 
-@pytest.mark.parametrize("slices", [1, 3, 8, 40])
+@pytest.mark.parametrize("slices", [1, 7, 100, 100_000])
 def test_slices_match_one_window(spark, slices):
     accepted = Inputs(spark, os.path.join(data_root(), "odd")).accepted(CUSTOMER)
     assert spark_rows(customer_versions(accepted, slices)) == spark_rows(one_window(accepted))
