@@ -27,8 +27,8 @@ from shopstream.llm.texts import as_bytes, slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces of more bytes contract all occurrences of their lowest pair in one step.
 LONG_PIECE = 64
-#: Encoded words that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Encoded words that a task remembers, and pieces that one query contracts.
+REMEMBERED, QUERY_PIECES = 200_000, 20_000
 
 CONTRACT_SHORT = """
 WITH RECURSIVE step(step_no, piece, ids) AS (
@@ -97,7 +97,7 @@ class PairCoder:
     @cached_property
     def database(self) -> duckdb.DuckDBPyConnection:
         """Tables ``merges`` (l, r, merged) and ``vocabulary`` (id, piece with a character per byte)."""
-        database = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        database = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         merges = [
             (self.ranks[piece[:cut]], self.ranks[piece[cut:]], rank)
             for piece, rank in self.ranks.items()
@@ -158,7 +158,9 @@ class PairCoder:
         whole = {piece: self.packed_ranks[piece] for piece in pieces if piece in self.packed_ranks}
         whole.update((piece, self.known[piece]) for piece in pieces - whole.keys() if piece in self.known)
         rest = list(pieces - whole.keys())
-        whole.update(zip(rest, self._contract([piece.encode() for piece in rest]), strict=True))
+        for start in range(0, len(rest), QUERY_PIECES):
+            part = rest[start : start + QUERY_PIECES]
+            whole.update(zip(part, self._contract([piece.encode() for piece in part]), strict=True))
         for word, pieces in cut.items():
             self.known[word] = b"".join(map(whole.__getitem__, pieces))
 
@@ -166,7 +168,9 @@ class PairCoder:
         """The ids of each text."""
         split = [[f" {part}" if i else part for i, part in enumerate(BREAKS.split(text))] for text in texts]
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            # The commonest words were met first.
+            for word in list(self.known)[REMEMBERED // 2 :]:
+                del self.known[word]
         new = {word for words in split for word in words}.difference(self.known)
         if new:
             self._learn(new)
