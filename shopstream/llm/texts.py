@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shopstream.sources.warehouse import table_file, work_root
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: The bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = b" \t\n\x0b\x0c\r"
 
@@ -82,15 +81,16 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
 
-@cache
-def _powers(base: int, size: int) -> np.ndarray:
-    factors = np.full(size, base, np.uint64)
-    factors[0] = 1
-    return np.multiply.accumulate(factors)
+#: The longest run of powers needed so far, per base.
+POWERS: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, count: int) -> np.ndarray:
-    return _powers(base, 1 << max(16, count.bit_length()))[:count]
+    if base not in POWERS or len(POWERS[base]) < count:
+        factors = np.full(max(count, SLICE_BYTES + 1), base, np.uint64)
+        factors[0] = 1
+        POWERS[base] = np.multiply.accumulate(factors)
+    return POWERS[base][:count]
 
 
 def prefix_sums(values: np.ndarray) -> np.ndarray:
