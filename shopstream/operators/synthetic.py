@@ -41,6 +41,20 @@ def _word(seed: int, name: str, row_id: Column, parts: int = 2) -> Column:
     return F.initcap(F.concat(*pieces))
 
 
+def _mailbox(seed: int, row: Column, first: Column, last: Column) -> Column:
+    """The part of an e-mail address before @, in one of six usual forms of a name."""
+    number = lambda most: (F.floor(uniform_draw(seed, "mail_number", row) * most) + 1).cast("string")
+    forms = F.array(
+        F.concat(first, F.lit("."), last),
+        F.concat(first, last),
+        F.concat(first, F.lit("_"), last),
+        F.concat(F.left(first, F.lit(1)), last),
+        F.concat(first, number(999)),
+        F.concat(first, F.lit("."), last, number(99)),
+    )
+    return F.get(forms, F.floor(uniform_draw(seed, "mail_form", row) * 6).cast("int"))
+
+
 def synthesize_customers(spark: SparkSession, n: int, weights: DataFrame, seed: int = 42, as_of: dt.datetime = dt.datetime(2026, 1, 1)) -> DataFrame:
     """``n`` customers with the 14 customer columns."""
     ids = spark.range(n).withColumnRenamed("id", "row")
@@ -51,19 +65,22 @@ def synthesize_customers(spark: SparkSession, n: int, weights: DataFrame, seed:
     created = F.lit(as_of).cast("timestamp") - F.make_interval(
         mins=F.floor(uniform_draw(seed, "created", row) * 2 * 365 * 24 * 60).cast("int")
     )
-    age_days = F.floor(F.lit(18 * 365.25) + uniform_draw(seed, "age", row) * (62 * 365.25)).cast("int")
+    # Whole years from 18 to 80, then less than a year more in days.
+    years = F.floor(18 + uniform_draw(seed, "age", row) * 63).cast("int")
+    days = F.floor(uniform_draw(seed, "birthday", row) * 365).cast("int")
+    born = F.date_sub(F.add_months(F.lit(as_of.date()), -12 * years), days)
     return genders.select(
         md5_uuid(F.concat_ws(":", F.lit(str(seed)), F.lit("customer"), row.cast("string"))).alias("customer_id"),
         first.alias("first_name"),
         last.alias("last_name"),
-        F.lower(F.concat(first, F.lit("."), last, F.lit("@"), _pick(EMAIL_DOMAINS, uniform_draw(seed, "domain", row)))).alias("email"),
+        F.concat(_mailbox(seed, row, F.lower(first), F.lower(last)), F.lit("@"), _pick(EMAIL_DOMAINS, uniform_draw(seed, "domain", row))).alias("email"),
         F.concat(F.lit("+1-555-"), F.lpad((F.floor(uniform_draw(seed, "phone", row) * 10000)).cast("string"), 4, "0")).alias("phone"),
         F.concat_ws(" ", (F.floor(uniform_draw(seed, "house", row) * 9899) + 100).cast("string"), _word(seed, "street", row), _pick(STREET_KINDS, uniform_draw(seed, "kind", row))).alias("address"),
         F.concat(_word(seed, "city", row), _pick(CITY_SUFFIXES, uniform_draw(seed, "suffix", row))).alias("city"),
         _pick(STATES, uniform_draw(seed, "state", row)).alias("state"),
         F.lit("USA").alias("country"),
         F.lpad((F.floor(uniform_draw(seed, "zip", row) * 100000)).cast("string"), 5, "0").alias("zip_code"),
-        F.date_sub(F.lit(as_of.date()), age_days).alias("date_of_birth"),
+        born.alias("date_of_birth"),
         "gender",
         created.alias("created_at"),
         (created + F.make_interval(mins=F.floor(uniform_draw(seed, "updated", row) * (F.unix_seconds(F.lit(as_of).cast("timestamp")) - F.unix_seconds(created)) / 60).cast("int"))).alias("updated_at"),

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.operators import lookups, quality, reports
+from shopstream.operators import lookups, quality, reports, segments
 from shopstream.operators.tables import customer_versions as versions_of
 from shopstream.operators.tables import event_log_rows
 from shopstream.operators.tables import project_by_category as by_category
@@ -19,9 +19,9 @@ from shopstream.operators.tables import project_by_date as by_date
 from shopstream.operators.decode import decode_records, dedupe_records
 from shopstream.operators.validate import accepted, rejected, with_reject_reason
 from shopstream.plans.inputs import Inputs
-from shopstream.schemas import CUSTOMER, PURCHASE, STREAMING_EVENTS
+from shopstream.schemas import CUSTOMER, PURCHASE, PURCHASES_BY_CATEGORY, PURCHASES_BY_DATE, STREAMING_EVENTS
 from shopstream.sources.topics import read_topic
-from shopstream.sources.warehouse import table_file
+from shopstream.sources.warehouse import partitioned_table, stored, table_file
 
 # The time customer summaries are stamped with, unless a job passes another.
 DEFAULT_AS_OF = dt.datetime(2026, 4, 1)
@@ -95,19 +95,18 @@ def current_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day-keyed purchases table: latest row per (day, time, purchase_id)."""
-    return by_date(Inputs(spark, data_dir).accepted(PURCHASE, distinct=False))
+    """Write the day-keyed purchases table, a folder per day: latest row per (day, time, purchase_id)."""
+    return partitioned_table(by_date(Inputs(spark, data_dir).accepted(PURCHASE, distinct=False)), PURCHASES_BY_DATE)
 
 
 def project_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category-keyed purchases table: latest row per (category, date, purchase_id)."""
-    return by_category(Inputs(spark, data_dir).accepted(PURCHASE, distinct=False))
+    """Write the category-keyed purchases table, a folder per category: latest row per (category, date, purchase_id)."""
+    return partitioned_table(by_category(Inputs(spark, data_dir).accepted(PURCHASE, distinct=False)), PURCHASES_BY_CATEGORY)
 
 
 def build_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """streaming_events: one row per distinct record of either topic."""
-    rows = event_log_rows(Inputs(spark, data_dir).checked_both)
-    return rows.select(*STREAMING_EVENTS.columns)
+    """Write streaming_events, a folder per event type: one row per distinct record of either topic."""
+    return partitioned_table(event_log_rows(Inputs(spark, data_dir).checked_both), STREAMING_EVENTS)
 
 
 def customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,6 +180,22 @@ def customer_churn(
     return reports.customer_churn(Inputs(spark, data_dir).purchases, cutoff, as_of)
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers come back in the months after their first purchase."""
+    return segments.cohort_retention(Inputs(spark, data_dir).purchases)
+
+
+def rfm_scores(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF.date()) -> DataFrame:
+    """Customers scored on recency, frequency and amount of their purchases."""
+    return segments.rfm_scores(stored(customer_summary(spark, data_dir), "rfm_scores"), as_of)
+
+
+def product_affinity(spark: SparkSession, data_dir: str, min_customers: int = 3) -> DataFrame:
+    """Products that the same customers buy more often than chance suggests."""
+    bought = Inputs(spark, data_dir).purchases.where("product_name is not null").select("customer_id", "product_name")
+    return segments.product_affinity(stored(bought.distinct(), "product_affinity"), min_customers)
+
+
 def resend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed in re-sent purchases, over the purchase topic and its later corrections."""
     inputs = Inputs(spark, data_dir)
@@ -303,7 +318,7 @@ def purchases_in_range(
     limit: int | None = None,
 ) -> DataFrame:
     """Day-keyed purchases with start <= time < end, newest first."""
-    return lookups.purchases_in_range(project_by_date(spark, data_dir), start, end, limit)
+    return lookups.purchases_in_range(by_date(Inputs(spark, data_dir).accepted(PURCHASE, distinct=False)), start, end, limit)
 
 
 def category_timeline(
@@ -315,7 +330,7 @@ def category_timeline(
     limit: int | None = None,
 ) -> DataFrame:
     """One category's purchases over [start, end), newest first."""
-    return lookups.category_timeline(project_by_category(spark, data_dir), category, start, end, limit)
+    return lookups.category_timeline(by_category(Inputs(spark, data_dir).accepted(PURCHASE, distinct=False)), category, start, end, limit)
 
 
 def events_by_type(
@@ -328,5 +343,5 @@ def events_by_type(
     limit: int | None = None,
 ) -> DataFrame:
     """Event log rows of one type over [start, end), newest first."""
-    return lookups.events_by_type(build_event_log(spark, data_dir), event_type, start, end, processed, limit)
+    return lookups.events_by_type(event_log_rows(Inputs(spark, data_dir).checked_both), event_type, start, end, processed, limit)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import enrich, synthetic
 from shopstream.plans.inputs import Inputs
+from shopstream.sources.warehouse import stored
 
 DEFAULT_SEED = 42
 
@@ -38,7 +39,7 @@ def synthesize_tables(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
     """Synthetic purchases sized like the folder's data, with their customers.
 
     As many purchases as the folder has order lines (times ``scale``) and one
-    customer per eight purchases; returns the purchases table.
+    customer per eight purchases. Both tables are written; returns the purchases.
     """
     inputs = Inputs(spark, data_dir)
     lines = inputs.table("order_lines").count()
@@ -46,5 +47,12 @@ def synthesize_tables(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
     n_customers = max(1, n_purchases // 8)
     weights = inputs.table("label_weights")
     bands = inputs.table("price_bands")
-    customers = synthetic.synthesize_customers(spark, n_customers, weights, seed)
-    return synthetic.synthesize_purchases(spark, n_purchases, customers, bands, weights, seed)
+    customers = stored(synthetic.synthesize_customers(spark, n_customers, weights, seed), "synthetic-customers")
+    purchases = synthetic.synthesize_purchases(spark, n_purchases, customers, bands, weights, seed)
+    return stored(purchases, "synthetic-purchases")
+
+
+def synthesize_customers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, rows: int = 10_000) -> DataFrame:
+    """Write ``rows`` synthetic customers whose genders follow the folder's label weights; return them."""
+    weights = Inputs(spark, data_dir).table("label_weights")
+    return stored(synthetic.synthesize_customers(spark, rows, weights, seed), "synthetic-customers")

@@ -15,7 +15,7 @@ from shopstream.plans.inputs import Inputs
 from shopstream.schemas import CUSTOMER, CUSTOMER_COLUMNS, PURCHASE, PURCHASE_COLUMNS, UPSERTED_TABLES
 from shopstream.sources import exports
 from shopstream.sources.topics import from_offsets, kafka_sink_options, keyed_partition, median_offsets, publish
-from shopstream.sources.warehouse import ChangeLog, compact, join_path, work_root
+from shopstream.sources.warehouse import ChangeLog, compact, full_text_folders, join_path, stored, work_root
 from shopstream.streaming.ingest import Warehouse
 
 
@@ -106,7 +106,7 @@ def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         log: ChangeLog = warehouse.log(spec.name)
         path = compact(spark, log, target)
         changes = log.changes(spark).select("offset", "partition", "source").distinct().count()
-        compacted = spark.read.schema(log.current(spark).schema).parquet(path)
+        compacted = full_text_folders(spark.read.schema(log.current(spark).schema).parquet(path), spec)
         parts.append((spec.name, int(changes), compacted))
     out = None
     for name, changes, compacted in parts:
@@ -116,3 +116,20 @@ def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         out = row if out is None else out.unionByName(row)
     return out
 
+
+def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the customers of ``id_lookups`` from every stored table; report each table's rows before and after."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = Warehouse(spark, work_root(spark, "erase_customers"))
+    warehouse.create_tables()
+
+    def load() -> DataFrame:
+        warehouse.ingest_customer_batch(inputs.records(CUSTOMER), 0)
+        warehouse.ingest_purchase_batch(inputs.records(PURCHASE), 0, live=False)
+        return stored(warehouse.table_counts(), "table-counts")
+
+    before = load()
+    warehouse.erase(inputs.table("id_lookups"))
+    after = load()
+    both = before.withColumnRenamed("row_count", "rows_before").join(after.withColumnRenamed("row_count", "rows_after"), "table_name")
+    return both.withColumn("erased", F.col("rows_before") - F.col("rows_after"))

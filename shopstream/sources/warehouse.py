@@ -57,6 +57,35 @@ def work_root(spark: SparkSession, purpose: str) -> str:
 BUCKET_COLUMN = "key_bucket"
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows written to a fresh shared folder and read back, for results that are used several times."""
+    path = work_root(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def full_text_folders(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows read from text-named folders, with empty names restored.
+
+    Parquet folders keep empty text as null; the partition columns are never null
+    themselves. Filters on the column still select folders.
+    """
+    return rows.withColumn(spec.partition_by, F.coalesce(spec.partition_by, F.lit(""))) if spec.partition_by else rows
+
+
+def laid_out(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows dealt out by folder, large folders over several tasks, in clustering order."""
+    return sort_for_storage(rows.hint("rebalance", F.col(spec.partition_by)), spec.clustering, spec.partition_by)
+
+
+def partitioned_table(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Write a keyed table to a fresh folder, partitioned as its spec says, and read it back."""
+    path = join_path(work_root(rows.sparkSession, "tables"), spec.name)
+    laid_out(rows, spec).write.partitionBy(spec.partition_by).parquet(path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return full_text_folders(written, spec).select(*spec.columns)
+
+
 @dataclass
 class ChangeLog:
     """One keyed table stored as a change log under ``root``.
@@ -128,13 +157,13 @@ class ChangeLog:
             rows = rows.withColumn(BUCKET_COLUMN, self.bucket_of())
         if folders:
             spread = rows.hint("rebalance", F.col(folders[0]))
-            laid_out = sort_for_storage(spread, self.spec.clustering, folders[0])
-            laid_out.write.mode("overwrite").partitionBy(*folders).parquet(target)
+            in_order = sort_for_storage(spread, self.spec.clustering, folders[0])
+            in_order.write.mode("overwrite").partitionBy(*folders).parquet(target)
         else:
             rows.write.mode("overwrite").parquet(target)
 
     def changes(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.read_schema()).parquet(self.path)
+        return full_text_folders(spark.read.schema(self.read_schema()).parquet(self.path), self.spec)
 
     def current(self, spark: SparkSession, version: tuple[str, ...] = ("offset", "partition")) -> DataFrame:
         """The table's rows: the latest change per primary key."""

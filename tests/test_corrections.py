@@ -31,6 +31,13 @@ def test_an_emptied_category_leaves_the_live_totals(spark):
         assert [(r.product_category, r.purchases, r.revenue) for r in rows] == [(want, 1, Decimal("10.00"))]
 
 
+def test_an_empty_category_is_stored_as_empty_text(spark):
+    warehouse = _warehouse(spark, "empty-category")
+    warehouse.ingest_purchase_batch(records_df(spark, [record(purchase(product_category=""), "purchases", 0, 0)]), 0)
+    for table in ("purchases", "purchases_by_category"):
+        assert [r.product_category for r in warehouse.current(table).collect()] == [""]
+
+
 def test_resend_changes_lists_only_changes(spark):
     values = [FIRST, FIRST, MOVED]
     rows = records_df(spark, [record(v, "purchases", 0, i) for i, v in enumerate(values)])
