@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -44,6 +45,12 @@ def test_no_python_udf(spark, small_dir, job):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+def folder_filters(plan: str, column: str) -> str:
+    """The filters by which the scan selects folders, if they are on ``column``."""
+    filters = re.search(r"PartitionFilters: \[([^\]]*)\]", plan).group(1)
+    return filters if f"{column}#" in filters else ""
+
+
 @pytest.fixture(scope="module")
 def warehouse(spark, small_dir):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="plans-"))
@@ -59,8 +66,7 @@ def test_range_read_prunes_day_partitions(spark, warehouse):
         warehouse.current("purchases_by_date"), "2025-12-01 00:00:00", "2025-12-02 00:00:00"
     )
     plan = plan_text(rows)
-    assert "PartitionFilters: [isnotnull(date_bucket" in plan
-    assert "date_bucket#" in plan and ">= 2025-12-01" in plan
+    assert ">= 2025-12-01" in folder_filters(plan, "date_bucket")
     out = rows.collect()
     assert out and all(r.date_bucket == "2025-12-01" for r in out)
     assert [r.purchase_time for r in out] == sorted((r.purchase_time for r in out), reverse=True)
@@ -70,15 +76,14 @@ def test_category_timeline_prunes_category_partitions(spark, warehouse):
     rows = lookups.category_timeline(
         warehouse.current("purchases_by_category"), "Electronics", "2025-10-01 00:00:00", "2026-01-01 00:00:00"
     )
-    plan = plan_text(rows)
-    assert "PartitionFilters: [isnotnull(product_category" in plan and "Electronics" in plan
+    assert "= Electronics" in folder_filters(plan_text(rows), "product_category")
 
 
 def test_event_log_reads_prune_event_type(spark, warehouse):
     rows = lookups.events_by_type(
         warehouse.events("purchase_made"), "purchase_made", "2026-02-01 00:00:00", "2026-02-02 00:00:00"
     )
-    assert "PartitionFilters: [isnotnull(event_type" in plan_text(rows)
+    assert "= purchase_made" in folder_filters(plan_text(rows), "event_type")
     everything = lookups.events_by_type(
         warehouse.current("streaming_events"), "purchase_made", "2026-02-01 00:00:00", "2026-02-02 00:00:00"
     )
