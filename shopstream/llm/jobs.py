@@ -15,9 +15,9 @@ from shopstream.llm.languages import FIT_TEXTS, fit_languages, label_languages
 from shopstream.llm.near_duplicates import near_duplicates
 from shopstream.llm.pseudonyms import pseudonymise
 from shopstream.llm.quality import fit_quality, score_quality
-from shopstream.llm.quality_rules import apply_rules, fit_cutoffs
+from shopstream.llm.quality_rules import cutoffs_of, judged, measured
 from shopstream.llm.repeats import remove_repeats
-from shopstream.llm.texts import read_table, remainder
+from shopstream.llm.texts import read_table, remainder, stored
 from shopstream.llm.toxicity import fit_passages, score_passages
 
 
@@ -37,10 +37,16 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which documents the certified quality rules keep, with the measures behind them."""
+    """Which documents the certified quality rules keep, with the measures behind them.
+
+    The cutoffs are certified on all labelled documents. Each text is measured
+    once, and only its measures meet the labels.
+    """
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    cutoffs = fit_cutoffs(labelled_sample(documents, read_table(spark, data_dir, "labels"), "quality"))
-    return apply_rules(documents, cutoffs).drop("text", "n_lines", "n_capitals")
+    measures = stored(measured(documents).drop("text"), "measures")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    cutoffs = cutoffs_of(measures.join(labels.where("label is not null"), "doc_id"))
+    return judged(measures, cutoffs).drop("n_lines", "n_capitals")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,9 +105,14 @@ def fit_cutoffs(sample: DataFrame, risk: float = RISK, error: float = ERROR) ->
     of equal ones. A rule without a safe cutoff in a stratum, or one that rejects
     no poor text there, has no row and rejects nothing.
     """
+    return cutoffs_of(measured(sample), risk, error)
+
+
+def cutoffs_of(sample: DataFrame, risk: float = RISK, error: float = ERROR) -> DataFrame:
+    """``fit_cutoffs`` for rows that have their measures and a label."""
     rules = F.array(*[F.struct(F.lit(name).alias("rule"), F.expr(share).alias("share")) for name, share in RULES.items()])
     cutoffs = F.array(*map(F.lit, CUTOFFS))
-    shares = measured(sample).where("n_words > 0").select(stratum().alias("stratum"), "label", F.inline(rules))
+    shares = sample.where("n_words > 0").select(stratum().alias("stratum"), "label", F.inline(rules))
     # How many cutoffs a text exceeds says which ones reject it.
     exceeded = shares.withColumn("exceeded", F.size(F.filter(cutoffs, lambda c: F.col("share") > c)))
     counts = exceeded.groupBy("stratum", "rule", "exceeded").agg(
@@ -134,9 +139,14 @@ def apply_rules(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
     words repeated; they are never kept. ``cutoffs`` has at most one row per
     stratum and rule, so it is broadcast.
     """
+    return judged(measured(rows), cutoffs)
+
+
+def judged(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """``apply_rules`` for rows that have their measures."""
     chosen = cutoffs.groupBy("stratum").pivot("rule", list(RULES)).agg(F.first("cutoff"))
     chosen = chosen.select(F.col("stratum").alias("_stratum"), *[F.col(rule).alias(f"_{rule}") for rule in RULES])
-    rows = measured(rows).withColumn("_of", stratum())
+    rows = rows.withColumn("_of", stratum())
     rows = rows.join(F.broadcast(chosen), F.col("_of") == F.col("_stratum"), "left")
     rejected = reduce(Column.__or__, [F.coalesce(F.expr(share) > F.col(f"_{rule}"), F.lit(False)) for rule, share in RULES.items()])
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words"))

@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from shopstream.llm import jobs
 from shopstream.llm.pseudonyms import permuted_digits, pseudonymise
 from shopstream.llm.quality_rules import apply_rules, binomial_tail, fit_cutoffs, measured
 
@@ -82,3 +83,15 @@ def test_rules_reject_few_good_documents(spark):
     # Too few labels certify nothing, so only the base rules reject.
     assert fit_cutoffs(rows.limit(20)).count() == 0
     assert apply_rules(rows, fit_cutoffs(rows.limit(0))).where("not kept").count() == 0
+
+
+def test_all_labels_certify_the_cutoffs(spark, tmp_path):
+    # Made-up texts: of 42,000 labelled ones, 1,000 are long, 700 of these good.
+    words = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(1_000)), lambda i: F.concat(F.lit("w"), i, F.col("mark"))), " ")
+    rows = spark.range(42_000).withColumn("quality", F.when(F.col("id") < 300, 0).otherwise(1))
+    rows = rows.withColumn("mark", F.when(F.col("quality") == 0, "%%%").otherwise(""))
+    documents = rows.select(F.col("id").alias("doc_id"), F.when(F.col("id") < 1_000, words).otherwise("short").alias("text"))
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    rows.select(F.col("id").alias("doc_id"), "quality").write.parquet(f"{tmp_path}/labels.parquet")
+    verdicts = jobs.quality_verdicts(spark, str(tmp_path)).where("doc_id < 1000")
+    assert verdicts.where("kept").count() == verdicts.where("kept and doc_id >= 300").count() == 700
