@@ -1,13 +1,15 @@
 """Language-model scores from a class-based bigram model.
 
-The most frequent words are put into classes by exchange clustering: each word
-moves to the class that raises the likelihood of the class bigrams most, until
-few words move. All other words get a class by their last letters, so that unseen
-words have one as well. A text's probability is the product of class transitions
+All but rare words are put into classes by exchange clustering: each word moves
+to the class that raises the likelihood of the class bigrams most, until few words
+move. The commonest words start, one by one; then all words move in rounds, each
+against the classes of the round before. Rare words get a class by their last
+letters, so that unseen words have one as well. A text's probability is the product of class transitions
 and of word emissions within classes; the emissions keep some mass for unseen words.
 
 Word counts grow with the corpus, so they are never collected: only the commonest
-are broadcast, and each document's other words meet their counts in a join.
+are broadcast, and each document's other words meet their counts in a join. Of
+each clustered word, every task holds the class, and bigram counts stay a table.
 """
 
 from __future__ import annotations
@@ -22,8 +24,10 @@ from pyspark.sql import functions as F
 
 from shopstream.llm.texts import BYTE_VALUES, LOWER, as_bytes, packed, prefix_sums, slices, span_prints, split_words, stored
 
-#: Words in exchange clustering, its classes and passes, and the classes by last letters.
-CLUSTERED, CLASSES, EXCHANGES, ENDINGS = 2_000, 48, 6, 32
+#: Words that start the exchange clustering, its classes and passes, and the classes by last letters.
+CORE, CLASSES, EXCHANGES, ENDINGS = 2_000, 48, 6, 32
+#: All words that occur this often are clustered, and the rounds in which they move.
+OFTEN, ROUNDS = 50, 5
 #: Words whose counts every task holds.
 LOCAL_WORDS = 200_000
 #: The token that ends a text, and the class of it alone.
@@ -75,10 +79,10 @@ def count_words(texts: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("times").alias("times"))
 
 
-def count_pairs(texts: DataFrame, lookup: Lookup, size: int, listed_only: bool) -> np.ndarray:
-    """How often value i is followed by value j; a text's first token follows an end token.
+def count_pairs(texts: DataFrame, lookup: Lookup) -> DataFrame:
+    """(first, second, times) of each bigram; a text's first token follows an end token.
 
-    Tokens that are not listed are skipped, or take their ending class.
+    Listed words are numbered from ALL_CLASSES on; other tokens stand as their class.
     """
     shared = texts.sparkSession.sparkContext.broadcast(lookup)
 
@@ -86,24 +90,118 @@ def count_pairs(texts: DataFrame, lookup: Lookup, size: int, listed_only: bool)
         for batch in slices(batches):
             prints, classes, _ = tokens(batch["text"])
             listed, values = shared.value.find(prints)
-            after = values if listed_only else np.where(listed, values, classes)
-            before = np.roll(after, 1)
-            kept = listed & np.roll(listed, 1) if listed_only else np.ones(len(listed), bool)
-            pairs, times = np.unique(before[kept] * size + after[kept], return_counts=True)
+            after = np.where(listed, values + ALL_CLASSES, classes)
+            pairs, times = np.unique(np.roll(after, 1) << 32 | after, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], ["pair", "times"])
 
-    found = texts.mapInArrow(count, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times")).toArrow()
-    matrix = np.zeros(size * size)
-    matrix[found["pair"].to_numpy()] = found["times"].to_numpy()
-    return matrix.reshape(size, size)
+    found = texts.mapInArrow(count, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times"))
+    return found.select(F.shiftright("pair", 32).alias("first"), F.col("pair").bitwiseAND(0xFFFFFFFF).alias("second"), "times")
+
+
+def summed(keys: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+    keys, at = np.unique(keys, return_inverse=True)
+    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.bincount(at, times, len(keys)).astype(np.int64))], ["key", "times"])
+
+
+def count_moves(pairs: DataFrame, own: np.ndarray) -> np.ndarray:
+    """How often class i is followed by class j, given each number's class."""
+    shared = pairs.sparkSession.sparkContext.broadcast(own)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, second = (shared.value[batch[c].to_numpy()] for c in ("first", "second"))
+            yield summed(first * ALL_CLASSES + second, batch["times"].to_numpy())
+
+    found = pairs.mapInArrow(count, "key long, times long").groupBy("key").agg(F.sum("times").alias("times")).toArrow()
+    table = np.zeros(ALL_CLASSES**2)
+    table[found["key"].to_numpy()] = found["times"].to_numpy()
+    return table.reshape(ALL_CLASSES, ALL_CLASSES)
+
+
+def weight(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
+def likelihood(table: np.ndarray) -> float:
+    """The part of the bigrams' log likelihood that depends on the classes."""
+    return float(weight(table).sum() - weight(table.sum(axis=0)).sum() - weight(table.sum(axis=1)).sum())
+
+
+def gains(table: np.ndarray, right: np.ndarray, left: np.ndarray, itself: float, classes: int) -> np.ndarray:
+    """What the likelihood gains if a word, not in the table now, joins each of the first classes."""
+    rows, columns, corner = table.sum(axis=1)[:classes], table.sum(axis=0)[:classes], np.diag(table)[:classes]
+    across, down = table[:classes], table[:, :classes]
+    gain = (weight(across + right) - weight(across)).sum(axis=1) + (weight(down + left[:, None]) - weight(down)).sum(axis=0)
+    after, before = right[:classes], left[:classes]
+    gain += weight(corner + after + before + itself) - weight(corner + after) - weight(corner + before) + weight(corner)
+    return gain - (weight(rows + right.sum() + itself) - weight(rows) + weight(columns + left.sum() + itself) - weight(columns))
+
+
+def best_classes(pairs: DataFrame, own: np.ndarray, table: np.ndarray, moving: np.ndarray) -> np.ndarray:
+    """The classes after each moving word has gone to its best one, all others standing still."""
+    shared = pairs.sparkSession.sparkContext.broadcast((own, table, moving))
+    width = 2 * ALL_CLASSES + 1
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per word: times before each class, after each class, and beside itself."""
+        own, _, moving = shared.value
+        for batch in batches:
+            first, second, times = (batch[c].to_numpy() for c in ("first", "second", "times"))
+            same = first == second
+            right, left = moving[first], moving[second] & ~same
+            after = first * width + np.where(same, 2 * ALL_CLASSES, own[second])
+            before = second * width + ALL_CLASSES + own[first]
+            yield summed(np.concatenate([after[right], before[left]]), np.concatenate([times[right], times[left]]))
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, table, _ = shared.value
+        for batch in batches:
+            words, chosen = batch["word"].to_numpy(), []
+            for word, row in zip(words, batch["beside"], strict=True):
+                counts = np.zeros(width)
+                counts[row.values.field("at").to_numpy()] = row.values.field("times").to_numpy()
+                right, left, itself = counts[:ALL_CLASSES], counts[ALL_CLASSES:-1], counts[-1]
+                rest, old = table.copy(), own[word]
+                rest[old] -= right
+                rest[:, old] -= left
+                rest[old, old] -= itself
+                chosen.append(int(gains(rest, right, left, itself, CLASSES).argmax()))
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(chosen, pa.int64())], ["word", "class"])
+
+    sums = pairs.mapInArrow(count, "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
+    at = F.struct((F.col("key") % width).alias("at"), "times")
+    words = sums.groupBy(F.floor(F.col("key") / width).alias("word")).agg(F.collect_list(at).alias("beside"))
+    found = words.mapInArrow(choose, "word long, class long").toArrow()
+    result = own.copy()
+    result[found["word"].to_numpy()] = found["class"].to_numpy()
+    return result
+
+
+def cluster(pairs: DataFrame, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each listed word, words given by falling frequency, and the class bigrams."""
+    core = min(len(endings), CORE)
+    inner = pairs.where(F.col("first").between(ALL_CLASSES, ALL_CLASSES + core - 1) & F.col("second").between(ALL_CLASSES, ALL_CLASSES + core - 1)).toArrow()
+    among = np.zeros((max(core, 1), max(core, 1)))
+    among[inner["first"].to_numpy() - ALL_CLASSES, inner["second"].to_numpy() - ALL_CLASSES] = inner["times"].to_numpy()
+    own = np.concatenate([np.arange(ALL_CLASSES), exchange(among, CLASSES)[:core], endings[core:]])
+    table, numbers = count_moves(pairs, own), np.arange(len(own))
+    # The other words join first. Then half of the words move at a time, as neighbours that move together may both lose.
+    for turn in range(0 if len(endings) > core else 1, ROUNDS):
+        moving = (numbers >= ALL_CLASSES) & (numbers % 2 == turn % 2) if turn else numbers >= ALL_CLASSES + core
+        new = best_classes(pairs, own, table, moving)
+        moves = count_moves(pairs, new)
+        if turn and likelihood(moves) <= likelihood(table):
+            break
+        few = (new != own).sum() < len(endings) // 100
+        own, table = new, moves
+        if turn and few:
+            break
+    return own[ALL_CLASSES:], table
 
 
 def exchange(pairs: np.ndarray, classes: int) -> np.ndarray:
     """The class of each word, words given by falling frequency with their bigram counts."""
 
-    def weight(x: np.ndarray) -> np.ndarray:
-        return x * np.log(np.maximum(x, 1))
-
     size = len(pairs)
     own = np.arange(size) % classes
     member = np.eye(classes)[own]
@@ -119,11 +217,7 @@ def exchange(pairs: np.ndarray, classes: int) -> np.ndarray:
             table[old] -= right
             table[:, old] -= left
             table[old, old] -= itself
-            rows, columns, corner = table.sum(axis=1), table.sum(axis=0), np.diag(table)
-            gain = (weight(table + right) - weight(table)).sum(axis=1) + (weight(table + left[:, None]) - weight(table)).sum(axis=0)
-            gain += weight(corner + right + left + itself) - weight(corner + right) - weight(corner + left) + weight(corner)
-            gain -= weight(rows + right.sum() + itself) - weight(rows) + weight(columns + left.sum() + itself) - weight(columns)
-            new = int(gain.argmax())
+            new = int(gains(table, right, left, itself, classes).argmax())
             own[word] = new
             moved += new != old
             table[new] += right
@@ -160,11 +254,13 @@ def fit_classes(rows: DataFrame) -> ClassModel:
     sums = counts.agg(F.sum("times"), F.count("*"), F.count_if(F.col("times") == 1), F.count_if(F.col("times") == 2)).first()
     common = counts.orderBy(F.desc("times"), "word").limit(LOCAL_WORDS).toArrow().sort_by([("times", "descending"), ("word", "ascending")])
     prints, times = common["word"].to_numpy().view(np.uint64), common["times"].to_numpy()
-    clustered = prints[prints != END][:CLUSTERED]
-    pairs = count_pairs(texts, Lookup.of(clustered, np.arange(len(clustered))), max(len(clustered), 1), True)
-    own = exchange(pairs, CLASSES)[: len(clustered)]
+    often = counts.where(F.col("times") >= OFTEN).toArrow().sort_by([("times", "descending"), ("word", "ascending")])
+    listed = often if len(often) > CORE else common.slice(0, CORE + 1)
+    listed = listed.filter(pa.array(listed["word"].to_numpy().view(np.uint64) != END))
+    clustered, endings = listed["word"].to_numpy().view(np.uint64), listed["ending"].to_numpy()
+    pairs = stored(count_pairs(texts, Lookup.of(clustered, np.arange(len(clustered)))), "word-pairs")
+    own, moves = cluster(pairs, endings)
     classes = Lookup.of(clustered, own)
-    moves = count_pairs(texts, classes, ALL_CLASSES, False)
     totals = moves.sum(axis=0)
     share = (totals + 1) / (totals.sum() + ALL_CLASSES)
     moves = (moves + share) / (moves.sum(axis=1, keepdims=True) + 1)
@@ -173,8 +269,7 @@ def fit_classes(rows: DataFrame) -> ClassModel:
     distinct = np.bincount(own, minlength=ALL_CLASSES)
     for row in counts.groupBy("ending").count().collect():
         distinct[row.ending] += row["count"]
-    listed = np.isin(prints, clustered)
-    distinct -= np.bincount(common["ending"].to_numpy()[listed], minlength=ALL_CLASSES)
+    distinct -= np.bincount(endings, minlength=ALL_CLASSES)
     discount = (sums[2] + 0.5) / (sums[2] + 2 * sums[3] + 1)
     unseen = (discount * distinct + 1) / (totals + 1)
     return ClassModel(counts, Lookup.of(prints, times), classes, np.log10(moves), totals, np.log10(unseen), discount, sums[0] or 0, sums[1])

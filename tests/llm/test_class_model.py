@@ -59,3 +59,11 @@ def test_no_training_text(spark):
 
 def test_every_document_is_scored(spark, small_dir):
     assert jobs.language_model_scores(spark, small_dir).count() == spark.read.parquet(f"{small_dir}/documents.parquet").count()
+
+
+def test_all_frequent_words_are_clustered(spark):
+    # Made-up words: 3,000 nouns and 3,000 verbs, always in turn, with endings that say nothing.
+    rows = spark.range(3_000).select(F.array_join(F.array_repeat(F.concat(F.lit("n"), F.col("id") % 3_000, F.lit("xyz v"), F.col("id") * 7 % 3_000, F.lit("xyz")), 60), " ").alias("text"))
+    model = fit_classes(rows)
+    assert len(model.classes.prints) == 6_000 and (model.classes.values < class_model.CLASSES).all()
+    assert model.totals[class_model.CLASSES : class_model.END_CLASS].sum() == 0
