@@ -281,10 +281,11 @@ def score_texts(rows: DataFrame, model: ClassModel) -> DataFrame:
     ``score`` is the model's log10 probability of the text with its end token,
     ``base_score`` that of single words with add-one smoothing. All unseen words
     count as one, as in the base. A null or empty text is an end token alone.
+    Each input row gives one row, also where a doc_id is repeated or null.
     """
     local = (model.common, model.classes, model.moves, model.totals, model.unseen, model.discount)
     shared = rows.sparkSession.sparkContext.broadcast(local)
-    names = ["doc_id", "word", "class", "times", "n_tokens", "n_known", "base", "score"]
+    names = ["row", "doc_id", "word", "class", "times", "n_tokens", "n_known", "base", "score"]
 
     def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, classes, moves, totals, _, discount = shared.value
@@ -299,7 +300,7 @@ def score_texts(rows: DataFrame, model: ClassModel) -> DataFrame:
             parts = [np.where(known, np.log10(times + 1.0), 0), steps, known]
             base, score, seen = (np.add.reduceat(x, bounds[:-1], dtype=np.float64) for x in parts)
             none, count = pa.nulls(len(batch), pa.int64()), np.diff(bounds)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], none, none, none, pa.array(count), pa.array(seen.astype(np.int64)), pa.array(base), pa.array(score)], names)
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], none, none, none, pa.array(count), pa.array(seen.astype(np.int64)), pa.array(base), pa.array(score)], names)
 
             text_of = np.repeat(np.arange(len(batch)), count)[~known]
             rare, kinds = prints[~known], own[~known]
@@ -307,26 +308,27 @@ def score_texts(rows: DataFrame, model: ClassModel) -> DataFrame:
             text_of, rare, kinds = text_of[order], rare[order], kinds[order]
             first = np.flatnonzero(np.concatenate([[True], (rare[1:] != rare[:-1]) | (text_of[1:] != text_of[:-1])])) if len(rare) else np.zeros(0, int)
             often, zeros = np.diff(np.append(first, len(rare))), np.zeros(len(first))
-            documents = batch["doc_id"].take(pa.array(text_of[first]))
-            columns = [documents, *map(pa.array, (rare[first].view(np.int64), kinds[first], often, zeros.astype(int), zeros.astype(int), zeros, zeros))]
+            documents = [batch[c].take(pa.array(text_of[first])) for c in ("row", "doc_id")]
+            columns = [*documents, *map(pa.array, (rare[first].view(np.int64), kinds[first], often, zeros.astype(int), zeros.astype(int), zeros, zeros))]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    texts = rows.select(F.col("doc_id").cast("long"), as_bytes().alias("text"))
-    parts = stored(texts.mapInArrow(walk, "doc_id long, word long, class long, times long, n_tokens long, n_known long, base double, score double"), "score-parts")
+    texts = rows.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), as_bytes().alias("text"))
+    parts = stored(texts.mapInArrow(walk, "row long, doc_id long, word long, class long, times long, n_tokens long, n_known long, base double, score double"), "score-parts")
     counts = model.counts.select("word", F.col("times").alias("trained"))
     rare = parts.where("word is not null").join(counts, "word", "left")
     per_class = F.array(*[F.struct(F.lit(float(np.log10(t + 1))).alias("total"), F.lit(float(u)).alias("unseen")) for t, u in zip(model.totals, model.unseen, strict=True)])
     own = F.get(per_class, F.col("class").cast("int"))
     emission = F.when(F.col("trained").isNull(), own["unseen"]).otherwise(F.log10(F.col("trained") - model.discount) - own["total"])
     joined = rare.select(
+        "row",
         "doc_id",
         "n_tokens",
         F.when(F.col("trained").isNull(), 0).otherwise(F.col("times")).alias("n_known"),
         (F.col("times") * F.log10(F.coalesce("trained", F.lit(0)) + 1)).alias("base"),
         (F.col("times") * emission).alias("score"),
     )
-    whole = parts.where("word is null").select(joined.columns).union(joined).groupBy("doc_id")
-    sums = whole.agg(*[F.sum(c).alias(c) for c in joined.columns[1:]])
+    whole = parts.where("word is null").select(joined.columns).union(joined).groupBy("row", "doc_id")
+    sums = whole.agg(*[F.sum(c).alias(c) for c in joined.columns[2:]])
     return sums.select(
         "doc_id",
         "n_tokens",

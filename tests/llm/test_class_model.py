@@ -67,3 +67,11 @@ def test_all_frequent_words_are_clustered(spark):
     model = fit_classes(rows)
     assert len(model.classes.prints) == 6_000 and (model.classes.values < class_model.CLASSES).all()
     assert model.totals[class_model.CLASSES : class_model.END_CLASS].sum() == 0
+
+
+def test_repeated_and_missing_ids_keep_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "LOCAL_WORDS", 1)  # so that words need the join
+    # Made-up rows: one repeated, two without an id.
+    rows = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a"), (None, "b c d")], "doc_id long, text string")
+    found = score_texts(rows, fit_classes(rows)).select("doc_id", "n_tokens").collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in found) == [(0, 2), (0, 4), (1, 3), (1, 3)]
