@@ -20,8 +20,8 @@ PATTERNS = {
     "phone": r"(?<![\p{L}\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)|(?<![\p{L}\d])\+\d{10,14}(?!\d)",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)",
     "card": r"(?<![\p{L}\d])(?:(?:\d{4}[ -]){3}\d{4}|\d{13,19})(?![\p{L}\d])",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=(?i:password|passwd|secret|api_key)=)[^\s\"']{6,128}"
-    r"|(?<![\p{L}\d])(?=[0-9]{0,32}[A-Fa-f])(?=[A-Fa-f]{0,32}[0-9])[0-9A-Fa-f]{16,128}+(?![\p{L}\d])",
+    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=(?i:password|passwd|secret|api_key)=)[^\s\"']{6,}+"
+    r"|(?<![\p{L}\d])(?=[0-9]*+[A-Fa-f])(?=[A-Fa-f]*+[0-9])[0-9A-Fa-f]{16,}+(?![\p{L}\d])",
 }
 ANY = "|".join(PATTERNS.values())
 #: What every such value has in it; most texts have none of these and are not searched further.
@@ -126,7 +126,7 @@ def new_date(value: Column, key: str) -> Column:
 
 def new_secret(value: Column, key: str) -> Column:
     """Hex digits of the same length, in capitals where the value has no small letters."""
-    digits = F.substr(F.repeat(keyed(key, "secret", value), 2), F.lit(1), F.length(value))
+    digits = F.substr(F.repeat(keyed(key, "secret", value), F.ceil(F.length(value) / 64).cast("int")), F.lit(1), F.length(value))
     return F.when(F.upper(value) == value, F.upper(digits)).otherwise(digits)
 
 

@@ -45,6 +45,16 @@ def test_pseudonyms(spark):
     assert pseudonymise(rows.limit(0), "key").collect() == []
 
 
+def test_long_secrets_are_replaced_whole(spark):
+    # Made-up secrets: a long key, a long hex string, one that begins with many digits, and a very long one.
+    secrets = ["api_key=" + "Zq7-" * 50, "f0" * 100, "1" * 40 + "a" * 10, "secret=" + "y_" * 50_000]
+    rows = spark.createDataFrame([(f"see {s} end",) for s in secrets], "text string")
+    for secret, row in zip(secrets, pseudonymise(rows, "key").collect(), strict=True):
+        name, _, value = secret.rpartition("=")
+        found = re.fullmatch(rf"see {name}=?([0-9a-fA-F]+) end", row.text)
+        assert row.n_replaced == 1 and len(found[1]) == len(value) and found[1] != value
+
+
 def test_permutation_is_one_to_one(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("n"))
     found = numbers.select(permuted_digits(F.col("n"), "key", "x").alias("n"))
