@@ -11,7 +11,7 @@ from shopstream.llm.byte_pairs import decode_ids, encode_texts
 from shopstream.llm.class_model import fit_classes, score_texts
 from shopstream.llm.decontaminate import find_benchmark_hits
 from shopstream.llm.labels import labelled_sample
-from shopstream.llm.languages import FIT_TEXTS, fit_languages, label_languages
+from shopstream.llm.languages import fit_languages, label_languages, texts_per_language
 from shopstream.llm.near_duplicates import near_duplicates
 from shopstream.llm.pseudonyms import pseudonymise
 from shopstream.llm.quality import fit_quality, score_quality
@@ -94,7 +94,7 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every document's language; a quarter of the labels is held out."""
     documents = read_table(spark, data_dir, "documents")
     held_out = remainder("doc_id", 4) == 2
-    model = fit_languages(labelled_sample(documents, documents.where(~held_out), "lang", FIT_TEXTS))
+    model = fit_languages(texts_per_language(documents.where(~held_out)))
     labelled = label_languages(documents.select("doc_id", "text"), model)
     return labelled.select(
         "doc_id",

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from shopstream.llm.texts import BYTE_VALUES, LOWER, as_bytes, packed, prefix_sums, slices, span_prints, split_words
 
-#: Texts the model is fitted on at most.
-FIT_TEXTS = 1_000
+#: About how many texts of each language the model is fitted on.
+FIT_TEXTS = 250
 FEATURES = 1 << 18
 #: Passes over the sample; from the second half on, words carry the labels the model gives them.
 PASSES = 6
@@ -111,6 +111,18 @@ class LanguageModel:
         return both / both.sum(axis=1, keepdims=True), expected
 
 
+def texts_per_language(documents: DataFrame, column: str = "lang", size: int = FIT_TEXTS) -> DataFrame:
+    """About ``size`` documents of each language, or all if there are fewer, as (text, label).
+
+    The choice follows a hash of the row, so it is the same in each run, and no
+    language is missing however rare it is.
+    """
+    rows = documents.where(F.col(column).isNotNull()).select("doc_id", "text", F.col(column).alias("label"))
+    shares = rows.groupBy("label").agg((F.lit(size) / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
+    return rows.join(F.broadcast(shares), "label").where(place < F.col("share")).select("text", "label")
+
+
 def fit_languages(sample: DataFrame) -> LanguageModel:
     """Fit on (text, label) rows: a bounded sample of texts and their languages.
 

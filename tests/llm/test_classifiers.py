@@ -61,6 +61,18 @@ def test_languages_on_held_out_documents(spark, small_dir):
     assert (rows.lang_pred == rows.lang).mean() > 0.97
 
 
+def test_rare_languages_are_learned(spark, tmp_path):
+    # Made-up texts: four in 10,000 are in another language.
+    rare = F.col("id") % 2_500 == 7
+    rows = spark.range(10_000).select(
+        F.col("id").alias("doc_id"),
+        F.when(rare, "hyvää huomenta kaikille ystäville").otherwise("good morning to all friends").alias("text"),
+        F.when(rare, "fi").otherwise("en").alias("lang"),
+    )
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    assert jobs.languages(spark, str(tmp_path)).join(rows, "doc_id").where("lang_pred <> lang").count() == 0
+
+
 def test_odd_rows_are_scored(spark, odd, small_dir):
     documents, labels = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "labels"))
     toxic = fit_passages(labelled_sample(documents, labels, "toxic"))
