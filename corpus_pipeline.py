@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, data_dir) and works on all that the stage before
 it kept. All but the last return the columns of ``docs``; other columns pass
-through. Documents without a doc_id are never dropped as duplicates.
+through.
 """
 
 from __future__ import annotations
@@ -38,9 +38,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents whose five-word shingles are 80 % alike, the one with the smallest doc_id stays."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of documents whose five-word shingles are 80 % alike, the one with the smallest doc_id stays.
+
+    Each row counts as a document, also where its doc_id is repeated or null; one
+    without a doc_id stays only if its whole group has none. Texts without words
+    all stay.
+    """
+    # The keys are stored with the rows, as they may differ when computed again.
+    keyed = stored(wrapped(docs).withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = stored(groups.select(F.col("doc_id").alias("row_key"), "component_id"), "groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    firsts = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key"))
+    copies = groups.join(firsts, "row_key", "left_anti").select("row_key")
+    return unwrapped(keyed.join(copies, "row_key", "left_anti"), docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

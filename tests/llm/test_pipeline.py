@@ -24,3 +24,12 @@ def test_odd_documents_pass_every_stage(spark, small_dir):
             before, few = few.columns, stage(spark, few, small_dir)
             assert name == "token ids" or few.columns == before, name
             assert few.count() == kept, name
+
+
+def test_one_row_of_each_group_stays(spark, small_dir):
+    # Made-up rows: texts repeated under one doc_id, under none, and under both.
+    texts = ["the first text has quite a few words", "another one that nobody has given an id", "some third text stands under both of them"]
+    rows = [(5, texts[0]), (5, texts[0]), (7, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (9, texts[2]), (8, texts[2]), (5, "no copy of any other text in here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, small_dir).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(5, texts[0]), (None, texts[1]), (8, texts[2]), rows[-1]], key=str)
