@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from shopstream.llm.quality_rules import cutoffs_of, judged, measured
 from shopstream.llm.repeats import remove_repeats
 from shopstream.llm.texts import read_table, remainder, stored
 from shopstream.llm.toxicity import fit_passages, score_passages
+from shopstream.llm.vector_codes import compress
+from shopstream.llm.whitening import fit_whitening, identity_error, whiten
 
 
 def rank_file() -> str:
@@ -138,3 +141,34 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_classes(documents.where(~held_out))
     scored = score_texts(documents, model)
     return scored.withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("long")})
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding, one row per component.
+
+    ``deviation`` is null where the exact number is too large for a long.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    model = fit_whitening(embeddings)
+    whitened = stored(whiten(embeddings, model), "whitened")
+    explained = F.array(*[F.lit(share) for share in model.explained]).cast("array<double>")
+    parts = whitened.select("vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return parts.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(identity_error(whitened, len(model.values))).alias("identity_error"),
+    )
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A short code for every embedding, with its error and that of all embeddings of its label."""
+    coded, codebooks = compress(read_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding"))
+    coded = stored(coded, "coded")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    errors = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    rows = coded.join(errors, F.col("label").eqNullSafe(F.col("of_label")))
+    return rows.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
