@@ -248,6 +248,13 @@ CUSTOMER_SUMMARY = TableSpec(
     ("customer_id",),
 )
 
+# Signed counts of purchases, from which summaries are read (operators.tallies).
+PURCHASE_TALLIES = TableSpec(
+    "purchase_tallies",
+    ("customer_id", "day", "kind", "label", "at", "purchases", "amounts", "spent"),
+    ("customer_id", "day", "kind", "label", "at"),
+)
+
 STREAMING_EVENTS = TableSpec(
     "streaming_events",
     (

@@ -1,4 +1,4 @@
-"""The warehouse on plain Parquet: change logs resolved on read, compacted on demand.
+"""The warehouse on plain Parquet: change logs resolved on read, merged as they grow.
 
 Parquet tables cannot be updated in place, so every keyed table is a change
 log. Each writer (a stream's micro-batch, or a batch backfill) writes its
@@ -7,16 +7,26 @@ accepted change rows, with their version columns, to its own directory::
     <root>/<table>/source=<writer>/batch_id=<n>/[<partition column>=<v>/]part-*.parquet
 
 A replayed micro-batch overwrites exactly its own directory, which makes the
-fan-out idempotent. The current table is ``latest_by_key`` over all change
-rows; ``compact`` writes that result to a new location, sorted on the
-clustering key, and never overwrites a path it reads.
+fan-out idempotent. The current table is ``latest_by_key`` over all change rows.
+
+``ChangeLog.merge`` combines finished batches into a *run*: one change row per
+key, sorted, and split into hash buckets of a bounded size where rows are looked
+up by key. Reads take the runs and the batches after them. A run is merged again
+once later ones have grown to its size, so there are few runs, and a row is
+rewritten only as often as the table doubles. Each merge adds one row to the
+table's list of runs, so readers see either the old runs or the new ones.
+
+``compact`` writes the resolved table to a new location, sorted on the clustering
+key, and never overwrites a path it reads.
 """
 
 from __future__ import annotations
 
+import functools
 import os
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,62 +96,60 @@ def partitioned_table(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return full_text_folders(written, spec).select(*spec.columns)
 
 
+@dataclass(frozen=True)
+class Run:
+    """Merged change rows of all batches up to a number per source; ``path`` is relative to the warehouse."""
+
+    path: str
+    row_count: int
+    buckets: int
+    through: dict[str, int] = field(default_factory=dict)
+
+
+RUNS_SCHEMA = "generation long, runs array<struct<path: string, row_count: long, buckets: int, through: map<string, long>>>"
+
+
 @dataclass
 class ChangeLog:
     """One keyed table stored as a change log under ``root``.
 
-    With ``bucket_by`` the change rows are also split into ``buckets`` hash
-    buckets of that key column (a folder each), so reading the changes of a
-    set of keys touches only the buckets those keys fall in.
+    ``combine`` reduces change rows to one per key without changing what the table
+    holds; by default the row with the greatest ``version`` stays. With ``bucket_by``
+    the runs are split into hash buckets of these key columns, a folder each, so
+    that looking up some keys reads only the buckets they fall in. There are as
+    many buckets as keep each near ``bucket_rows`` rows.
     """
 
     spec: TableSpec
     root: str
     data_schema: T.StructType
-    bucket_by: str | None = None
-    buckets: int = 64
+    version: tuple[str, ...] = ("offset", "partition")
+    bucket_by: tuple[str, ...] = ()
+    bucket_rows: int = 4_000_000
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def path(self) -> str:
         return join_path(self.root, self.spec.name)
 
-    def _folder_columns(self) -> list[str]:
-        if self.spec.partition_by:
-            return [self.spec.partition_by]
-        return [BUCKET_COLUMN] if self.bucket_by else []
-
-    def bucket_of(self, column: str | None = None) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(column or self.bucket_by)), F.lit(self.buckets)).cast("int")
+    @property
+    def runs_path(self) -> str:
+        return join_path(self.root, "_runs", self.spec.name)
 
-    def read_schema(self) -> T.StructType:
-        fields = list(self.data_schema.fields)
-        fields.append(T.StructField(SOURCE_COLUMN, T.StringType()))
-        fields.append(T.StructField(BATCH_COLUMN, T.LongType()))
-        if self.spec.partition_by:
-            part = [f for f in fields if f.name == self.spec.partition_by]
-            fields = [f for f in fields if f.name != self.spec.partition_by] + part
-        elif self.bucket_by:
-            fields.append(T.StructField(BUCKET_COLUMN, T.IntegerType()))
-        return T.StructType(fields)
+    def read_schema(self, folders: Sequence[str] = (SOURCE_COLUMN, BATCH_COLUMN)) -> T.StructType:
+        """The columns of change rows, those that name folders last."""
+        fields = [*self.data_schema.fields, T.StructField(SOURCE_COLUMN, T.StringType()), T.StructField(BATCH_COLUMN, T.LongType())]
+        fields.append(T.StructField(BUCKET_COLUMN, T.LongType()))
+        last = [*folders, self.spec.partition_by]
+        plain = [f for f in fields if f.name not in last and f.name != BUCKET_COLUMN]
+        return T.StructType(plain + [f for c in last for f in fields if f.name == c])
 
     def create(self, spark: SparkSession) -> None:
-        """Create the table's folder if missing (an empty, partitioned write)."""
+        """Create the table's folders if missing (empty writes)."""
         empty = spark.createDataFrame([], self.read_schema())
-        partition_cols = [SOURCE_COLUMN, BATCH_COLUMN] + self._folder_columns()
-        empty.write.mode("ignore").partitionBy(*partition_cols).parquet(self.path)
-
-    def changes_for(self, spark: SparkSession, keys: DataFrame) -> DataFrame:
-        """Change rows whose bucketed key is among ``keys`` (a one-column DataFrame).
-
-        The keys' buckets (at most ``buckets`` numbers) are looked up first, so
-        only those bucket folders are read; the rows are then semi-joined with
-        the keys themselves.
-        """
-        if not self.bucket_by:
-            return self.changes(spark).join(keys, self.spec.key[: len(keys.columns)], "left_semi")
-        touched = [r[0] for r in keys.select(self.bucket_of(keys.columns[0])).distinct().collect()]
-        rows = self.changes(spark).where(F.col(BUCKET_COLUMN).isin(touched))
-        return rows.join(keys.withColumnRenamed(keys.columns[0], self.bucket_by), self.bucket_by, "left_semi")
+        folders = [SOURCE_COLUMN, BATCH_COLUMN] + ([self.spec.partition_by] if self.spec.partition_by else [])
+        empty.write.mode("ignore").partitionBy(*folders).parquet(self.path)
+        spark.createDataFrame([], RUNS_SCHEMA).write.mode("ignore").parquet(self.runs_path)
 
     def write_batch(self, changes: DataFrame, source: str, batch_id: int) -> None:
         """Write one batch of change rows, replacing that batch's earlier attempt.
@@ -152,43 +160,147 @@ class ChangeLog:
         """
         target = join_path(self.path, f"{SOURCE_COLUMN}={source}", f"{BATCH_COLUMN}={batch_id}")
         rows = changes.select(*[f.name for f in self.data_schema.fields])
-        folders = self._folder_columns()
-        if self.bucket_by and not self.spec.partition_by:
-            rows = rows.withColumn(BUCKET_COLUMN, self.bucket_of())
-        if folders:
-            spread = rows.hint("rebalance", F.col(folders[0]))
-            in_order = sort_for_storage(spread, self.spec.clustering, folders[0])
-            in_order.write.mode("overwrite").partitionBy(*folders).parquet(target)
+        if self.spec.partition_by:
+            laid_out(rows, self.spec).write.mode("overwrite").partitionBy(self.spec.partition_by).parquet(target)
         else:
             rows.write.mode("overwrite").parquet(target)
 
+    # ------------------------------------------------------------------ runs
+
+    def runs(self, spark: SparkSession) -> list[Run]:
+        """The runs in use, the oldest and largest first."""
+        listed = spark.read.schema(RUNS_SCHEMA).parquet(self.runs_path).orderBy(F.desc("generation")).first()
+        return [Run(**r.asDict()) for r in listed["runs"]] if listed else []
+
+    def _use_runs(self, spark: SparkSession, runs: list[Run]) -> None:
+        generation = spark.read.schema(RUNS_SCHEMA).parquet(self.runs_path).agg(F.max("generation")).first()[0] or 0
+        rows = [(generation + 1, [asdict(r) for r in runs])]
+        spark.createDataFrame(rows, RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(self.runs_path)
+
+    def read_run(self, spark: SparkSession, run: Run) -> DataFrame:
+        folders = [BUCKET_COLUMN] if self.bucket_by else []
+        return full_text_folders(spark.read.schema(self.read_schema(folders)).parquet(join_path(self.root, run.path)), self.spec)
+
+    def later_batches(self, spark: SparkSession, runs: list[Run]) -> DataFrame:
+        """The change rows of all batches that no run covers; the others' folders are not read."""
+        rows = full_text_folders(spark.read.schema(self.read_schema()).parquet(self.path), self.spec)
+        return rows.where(~covered(runs[-1].through)) if runs else rows
+
+    def bucket_of(self, buckets: int, columns: Sequence[str] | None = None) -> F.Column:
+        """Buckets are powers of two, so a bucket's rows fall into few buckets of any other number."""
+        return F.pmod(F.xxhash64(*(columns or self.bucket_by)), F.lit(buckets))
+
+    def merge(self, spark: SparkSession, finished: Mapping[str, int] | None = None, growth: int = 2) -> None:
+        """Merge finished batches, and the runs less than ``growth`` times as large, into a new run.
+
+        ``finished`` names sources' last complete batches; of any other source all but
+        the newest are taken as complete, as a stream ends one batch before it starts
+        the next. One merge of a table may run at a time, beside any number of readers
+        and the streams. Batches that a run covers are not read any more and may be
+        removed from storage.
+        """
+        runs = self.runs(spark)
+        later = self.later_batches(spark, runs)
+        newest = later.groupBy(SOURCE_COLUMN).agg(F.max(BATCH_COLUMN)).collect()
+        finished = {r[0]: r[1] - 1 for r in newest} | dict(finished or {})
+        fresh = later.where(covered(finished))
+        row_count, through = fresh.count(), {**(runs[-1].through if runs else {}), **finished}
+        if not row_count:
+            return
+        parts = [fresh]
+        while runs and runs[-1].row_count < growth * row_count:
+            row_count += runs[-1].row_count
+            parts.append(self.read_run(spark, runs.pop()))
+        path = join_path("_merged", self.spec.name, uuid.uuid4().hex)
+        buckets = 1 << max(row_count // self.bucket_rows, 0).bit_length()
+        self._write_run(self.combined(union_all(parts)), buckets, join_path(self.root, path))
+        written = self.read_run(spark, Run(path, 0, buckets)).count()
+        self._use_runs(spark, [*runs, Run(path, written, buckets, through)])
+
+    def _write_run(self, rows: DataFrame, buckets: int, target: str) -> None:
+        folder = self.spec.partition_by
+        if self.bucket_by:
+            rows, folder = rows.withColumn(BUCKET_COLUMN, self.bucket_of(buckets)), BUCKET_COLUMN
+        if folder:
+            rows = rows.hint("rebalance", F.col(folder))
+        elif self.spec.clustering or self.spec.key:
+            rows = rows.repartitionByRange(*[c for c, _ in self.spec.clustering] or self.spec.key)
+        rows = sort_for_storage(rows, self.spec.clustering or [(c, False) for c in self.spec.key], folder)
+        writer = with_bloom_filters(rows.write, self.spec)
+        (writer.partitionBy(folder) if folder else writer).parquet(target)
+
+    def drop_runs(self, spark: SparkSession) -> None:
+        """Go back to the batches alone, and empty the runs' files."""
+        runs = self.runs(spark)
+        self._use_runs(spark, [])
+        for run in runs:
+            spark.createDataFrame([], self.read_schema([])).write.mode("overwrite").parquet(join_path(self.root, run.path))
+
+    # ----------------------------------------------------------------- reads
+
+    def combined(self, changes: DataFrame) -> DataFrame:
+        return self.combine(changes) if self.combine else latest_by_key(changes, self.spec.key, self.version)
+
     def changes(self, spark: SparkSession) -> DataFrame:
-        return full_text_folders(spark.read.schema(self.read_schema()).parquet(self.path), self.spec)
+        """The change rows that make up the table, replaced ones included as far as they are still kept."""
+        runs = self.runs(spark)
+        columns = self.read_schema().fieldNames()
+        return union_all([self.later_batches(spark, runs), *[self.read_run(spark, r) for r in runs]]).select(*columns)
 
-    def current(self, spark: SparkSession, version: tuple[str, ...] = ("offset", "partition")) -> DataFrame:
+    def changes_for(self, spark: SparkSession, keys: DataFrame, last_batch: int) -> DataFrame:
+        """The change rows that some keys have up to a batch.
+
+        The columns of ``keys`` are named as in the table and include those of
+        ``bucket_by``. Of each run only the buckets of these keys are read. Their
+        numbers come to the driver, at most one per bucket.
+        """
+        runs = self.runs(spark)
+        parts = [self.later_batches(spark, runs).where(F.col(BATCH_COLUMN) <= last_batch)]
+        most = max((r.buckets for r in runs), default=1)
+        touched = {r[0] for r in keys.select(self.bucket_of(most)).distinct().collect()} if most > 1 else {0}
+        for run in runs:
+            wanted = {t % run.buckets for t in touched}
+            rows = self.read_run(spark, run)
+            parts.append(rows.where(F.col(BUCKET_COLUMN).isin(wanted)) if len(wanted) < run.buckets else rows)
+        rows = union_all(parts).select(*self.read_schema().fieldNames())
+        return rows.join(keys, keys.columns, "left_semi")
+
+    def current(self, spark: SparkSession) -> DataFrame:
         """The table's rows: the latest change per primary key."""
-        latest = latest_by_key(self.changes(spark), self.spec.key, version)
-        return latest.select(*self.spec.columns)
+        return self.combined(self.changes(spark)).select(*self.spec.columns)
 
 
-def compact(spark: SparkSession, log: ChangeLog, target_root: str, version: tuple[str, ...] = ("offset", "partition")) -> str:
+def covered(through: Mapping[str, int]) -> F.Column:
+    """Whether a change row's batch is among those up to a number per source."""
+    conditions = [(F.col(SOURCE_COLUMN) == source) & (F.col(BATCH_COLUMN) <= last) for source, last in through.items()]
+    return functools.reduce(lambda a, b: a | b, conditions, F.lit(False))
+
+
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all parts, by column name; a column that only some have is null in the others."""
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def with_bloom_filters(writer, spec: TableSpec):
+    """The writer with bloom filters on the columns that are looked up, sized to the values actually written."""
+    for column in spec.bloom_filters:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+    return writer.option("parquet.bloom.filter.adaptive.enabled", "true") if spec.bloom_filters else writer
+
+
+def compact(spark: SparkSession, log: ChangeLog, target_root: str) -> str:
     """Write a change log's current rows to a new folder, sorted on the clustering key.
 
     The target is a new path under ``target_root``; the change log is only
     read. Compacting the compacted output again yields the same rows.
     """
     target = join_path(target_root, log.spec.name)
-    rows = log.current(spark, version)
+    rows = log.current(spark)
     order = ([log.spec.partition_by] if log.spec.partition_by else []) + [c for c, _ in log.spec.clustering]
     if order:
         rows = rows.repartitionByRange(*[F.col(c) for c in order])
     rows = sort_for_storage(rows, log.spec.clustering, log.spec.partition_by)
-    writer = rows.write.mode("errorifexists")
-    for column in log.spec.bloom_filters:
-        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
-    if log.spec.bloom_filters:
-        # Size each filter to the distinct values actually written.
-        writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")
+    writer = with_bloom_filters(rows.write.mode("errorifexists"), log.spec)
     if log.spec.partition_by:
         writer = writer.partitionBy(log.spec.partition_by)
     writer.parquet(target)

@@ -51,7 +51,7 @@ def checked_stream(customer_records: DataFrame, purchase_records: DataFrame) ->
 
 def throughput_log(spark: SparkSession, root: str) -> ChangeLog:
     schema = "topic string, minute timestamp, events long, errors long"
-    return ChangeLog(THROUGHPUT, root, spark.createDataFrame([], schema).schema)
+    return ChangeLog(THROUGHPUT, root, spark.createDataFrame([], schema).schema, version=(BATCH_COLUMN,))
 
 
 def start_throughput(
@@ -78,4 +78,4 @@ def start_throughput(
 
 
 def current_throughput(spark: SparkSession, root: str) -> DataFrame:
-    return throughput_log(spark, root).current(spark, (BATCH_COLUMN,))
+    return throughput_log(spark, root).current(spark)

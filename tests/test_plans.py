@@ -95,14 +95,3 @@ def test_table_folders_are_partitioned(warehouse):
     assert any(name.startswith("date_bucket=") for name in os.listdir(by_date))
     by_cat = os.path.join(warehouse.log("purchases_by_category").path, "source=purchases", "batch_id=0")
     assert any(name.startswith("product_category=") for name in os.listdir(by_cat))
-
-
-def test_touched_customers_read_only_their_buckets(spark, warehouse):
-    log = warehouse.log("purchases")
-    some = warehouse.current("purchases").select("customer_id").distinct().limit(2)
-    rows = log.changes_for(spark, some)
-    assert "PartitionFilters: [key_bucket" in plan_text(rows)
-    expected = log.changes(spark).join(some, "customer_id", "left_semi")
-    assert sorted(rows.collect()) == sorted(expected.collect())
-    buckets = os.listdir(os.path.join(log.path, "source=purchases", "batch_id=0"))
-    assert all(name.startswith("key_bucket=") for name in buckets if not name.startswith(("_", ".")))
