@@ -5,7 +5,8 @@ offset, timestamp) into typed rows: the value is parsed once with the fixed
 envelope schema of its payload kind, the fields are lifted out of ``data``, and
 the temporal text fields are parsed. Parsing is permissive: a field of the wrong
 JSON type becomes null while its siblings survive, and a value that is not a
-JSON object with an object ``data`` gives ``payload_ok = false`` and nulls.
+JSON object with an object ``data`` gives ``payload_ok = false`` and nulls. Text
+fields also take numbers, just as they are written.
 
 ``encode_records`` is the inverse: typed rows back into keyed, enveloped JSON
 records, written so that decoding returns the row exactly.
@@ -29,6 +30,34 @@ ENCODE_JSON_OPTIONS = {
 }
 
 
+# JSON as its standard has it, without Spark's extras.
+DECODE_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Follows each value as a second list element; if it isn't read back, the value was more than one JSON text.
+END_MARK = "end of value"
+
+
+def _holds_mistyped_text(payload: Payload, text: Column) -> Column:
+    """Whether any text field may hold something else than text or null."""
+    names = [n for n, kind in payload.wire if isinstance(kind, T.StringType)] + ["event_type", "timestamp"]
+    return text.rlike(rf'"(?:{"|".join(names)})"\s*:\s*[^"\sn]')
+
+
+def _text_field(name: str, path: str) -> Column:
+    """A text field: for a number the way it is written, for true, false, lists and objects null.
+
+    The parser turns all of them into text, so the few records that have any are
+    looked at again in ``_typed``, which knows each field's type (and is null for
+    records that name a field twice).
+    """
+    parsed = F.col(f"_envelope.{path}")
+    kind = F.schema_of_variant(F.try_variant_get("_typed", f"$.{path}", "variant"))
+    literals = F.regexp_extract_all(F.col("_text"), F.lit(rf'"{name}"\s*:\s*(-?\d[\d.eE+-]*)'), F.lit(1))
+    same = F.filter(literals, lambda x: x.try_cast("double") == parsed.try_cast("double"))
+    number = F.coalesce(F.try_element_at(same, F.lit(-1)), parsed)
+    exact = F.when(kind.isNull() | (kind == "STRING"), parsed).when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), number)
+    return F.when(F.col("_text").isNull(), parsed).otherwise(exact)
+
+
 def _typed_field(payload: Payload, name: str, raw: Column) -> Column:
     if name in payload.timestamps:
         return parse_iso_timestamp(raw)
@@ -55,37 +84,44 @@ def decode_records(
     # payload failed is re-checked as a whole; only those few records pay for
     # the second parse, since CASE evaluates its branches lazily.
     ok_or_valid = F.col("_envelope.data").isNotNull() | F.try_parse_json(utf8_text("value")).isNotNull()
+    event_type, sent_at = _text_field("event_type", "event_type"), parse_iso_timestamp(_text_field("timestamp", "timestamp"))
     envelope_cols = (
         [
-            F.when(ok_or_valid, F.col("_envelope.event_type")).alias("envelope_event_type"),
-            F.when(ok_or_valid, parse_iso_timestamp(F.col("_envelope.timestamp"))).alias("envelope_sent_at"),
+            F.when(ok_or_valid, event_type).alias("envelope_event_type"),
+            F.when(ok_or_valid, sent_at).alias("envelope_sent_at"),
         ]
         if keep_value
         else []
     )
-    # Read as a list of one element, so that text after the object makes it invalid.
-    listed = F.concat(F.lit("["), utf8_text("value"), F.lit("]"))
-    envelopes = F.from_json(listed, T.ArrayType(payload.envelope_schema()))
+    text = utf8_text("value")
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"event_type":"{END_MARK}"}}]'))
+    envelopes = F.from_json(listed, T.ArrayType(payload.envelope_schema()), DECODE_JSON_OPTIONS)
+    mistyped = _holds_mistyped_text(payload, text)
     # The parse sits inside a one-element generator, so that filters on decoded
     # fields cannot be pushed below it and re-parse the JSON: each value is
-    # parsed exactly once.
+    # parsed exactly once, but for the few that hold mistyped text.
+    once = F.struct(
+        envelopes.alias("_envelopes"),
+        F.when(mistyped, text).alias("_text"),
+        F.when(mistyped, F.try_parse_json(text)).alias("_typed"),
+    )
+    whole = (F.size("_envelopes") == 2) & (F.col("_envelopes")[1]["event_type"] == END_MARK)
     parsed = records.select(
         "topic",
         "partition",
         "offset",
         utf8_text("key").alias("record_key"),
         F.col("timestamp").alias("broker_time"),
-        F.inline(F.array(F.struct(envelopes.alias("_envelopes")))),
+        F.inline(F.array(once)),
         *extra,
-    ).withColumn("_envelope", F.when(F.size("_envelopes") == 1, F.get("_envelopes", F.lit(0))))
+    ).withColumn("_envelope", F.when(whole, F.col("_envelopes")[0]))
     ok = F.col("_envelope.data").isNotNull()
-    payload_cols = [
-        F.when(ok, F.col("_envelope.event_type")).alias("event_type"),
-        F.when(ok, parse_iso_timestamp(F.col("_envelope.timestamp"))).alias("sent_at"),
-    ]
+    payload_cols = [F.when(ok, event_type).alias("event_type"), F.when(ok, sent_at).alias("sent_at")]
     # A field of a missing or non-object ``data`` is already null.
+    kinds = dict(payload.wire)
     for name in payload.field_names:
-        raw = F.col(f"_envelope.data.{name}")
+        is_text = isinstance(kinds[name], T.StringType)
+        raw = _text_field(name, f"data.{name}") if is_text else F.col(f"_envelope.data.{name}")
         payload_cols.append(_typed_field(payload, name, raw).alias(name))
     return parsed.select(
         "topic",

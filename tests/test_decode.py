@@ -126,3 +126,36 @@ def test_encoding_round_trips_through_decoding(spark):
         CUSTOMER,
     ).select(*CUSTOMER_COLUMNS)
     assert sorted(back.collect()) == sorted(rows.collect())
+
+
+# Made-up values that a lenient reader would take for something else.
+@pytest.mark.parametrize(
+    "value",
+    [
+        "{'data':{'purchase_id':'a'}}",
+        '{"data":{"purchase_id":"a","quantity":NaN}}',
+        '{"data":{"purchase_id":"a"}}]junk',
+        '{"data":{"purchase_id":"a"}},{"data":{}}',
+        '{"data":{"purchase_id":"a"}} x',
+        "null",
+        "",
+    ],
+)
+def test_only_one_whole_json_object_is_accepted(spark, value):
+    row = decode_records(records_df(spark, [record(value, "purchases", 0, 0)]), PURCHASE).first()
+    assert row.payload_ok is False and row.purchase_id is None
+
+
+@pytest.mark.parametrize(
+    "literal, text",
+    [
+        ("1.50", "1.50"), ("1e3", "1e3"), ("-0", "-0"), ("12345678901234567890123.50", "12345678901234567890123.50"),
+        ("true", None), ('{"a": 1}', None), ("[1]", None), ("null", None), ('"true"', "true"), ('"1.50"', "1.50"), ('"[1]"', "[1]"),
+    ],
+)
+def test_text_fields_take_text_and_numbers_as_written(spark, literal, text):
+    other = '"nested": {"product_name": 7}, "store_location": false'
+    value = f'{{"event_type": {literal}, "data": {{"purchase_id": "a", "product_name" : {literal}, {other}, "quantity": 3}}}}'
+    row = decode_records(records_df(spark, [record(value, "purchases", 0, 0)]), PURCHASE).first()
+    assert (row.event_type, row.product_name) == (text, text)
+    assert (row.payload_ok, row.purchase_id, row.quantity, row.store_location) == (True, "a", 3, None)
