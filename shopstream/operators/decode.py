@@ -36,26 +36,19 @@ DECODE_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "
 END_MARK = "end of value"
 
 
-def _holds_mistyped_text(payload: Payload, text: Column) -> Column:
-    """Whether any text field may hold something else than text or null."""
-    names = [n for n, kind in payload.wire if isinstance(kind, T.StringType)] + ["event_type", "timestamp"]
-    return text.rlike(rf'"(?:{"|".join(names)})"\s*:\s*[^"\sn]')
+def _with_plain_texts(payload: Payload, value: Column) -> Column:
+    """The JSON with each text field holding text or null only.
 
-
-def _text_field(name: str, path: str) -> Column:
-    """A text field: for a number the way it is written, for true, false, lists and objects null.
-
-    The parser turns all of them into text, so the few records that have any are
-    looked at again in ``_typed``, which knows each field's type (and is null for
-    records that name a field twice).
+    The parser makes text of anything it finds in a text field. So numbers are put
+    in quotes, to be read as they are written, and a field that holds true, false, a
+    list or an object loses its name. The few values that have any are rewritten,
+    still as text; all are parsed once.
     """
-    parsed = F.col(f"_envelope.{path}")
-    kind = F.schema_of_variant(F.try_variant_get("_typed", f"$.{path}", "variant"))
-    literals = F.regexp_extract_all(F.col("_text"), F.lit(rf'"{name}"\s*:\s*(-?\d[\d.eE+-]*)'), F.lit(1))
-    same = F.filter(literals, lambda x: x.try_cast("double") == parsed.try_cast("double"))
-    number = F.coalesce(F.try_element_at(same, F.lit(-1)), parsed)
-    exact = F.when(kind.isNull() | (kind == "STRING"), parsed).when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), number)
-    return F.when(F.col("_text").isNull(), parsed).otherwise(exact)
+    names = "|".join([n for n, kind in payload.wire if isinstance(kind, T.StringType)] + ["event_type", "timestamp"])
+    field = rf'"({names})"\s*:\s*'
+    number = r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])"
+    quoted = F.regexp_replace(value, field + number, '"$1":"$2"')
+    return F.when(value.rlike(field + r'[^"\sn]'), F.regexp_replace(quoted, field + r"(?=[tf{\[])", '"":')).otherwise(value)
 
 
 def _typed_field(payload: Payload, name: str, raw: Column) -> Column:
@@ -84,7 +77,7 @@ def decode_records(
     # payload failed is re-checked as a whole; only those few records pay for
     # the second parse, since CASE evaluates its branches lazily.
     ok_or_valid = F.col("_envelope.data").isNotNull() | F.try_parse_json(utf8_text("value")).isNotNull()
-    event_type, sent_at = _text_field("event_type", "event_type"), parse_iso_timestamp(_text_field("timestamp", "timestamp"))
+    event_type, sent_at = F.col("_envelope.event_type"), parse_iso_timestamp(F.col("_envelope.timestamp"))
     envelope_cols = (
         [
             F.when(ok_or_valid, event_type).alias("envelope_event_type"),
@@ -93,36 +86,26 @@ def decode_records(
         if keep_value
         else []
     )
-    text = utf8_text("value")
-    listed = F.concat(F.lit("["), text, F.lit(f',{{"event_type":"{END_MARK}"}}]'))
+    listed = F.concat(F.lit("["), _with_plain_texts(payload, utf8_text("value")), F.lit(f',{{"event_type":"{END_MARK}"}}]'))
     envelopes = F.from_json(listed, T.ArrayType(payload.envelope_schema()), DECODE_JSON_OPTIONS)
-    mistyped = _holds_mistyped_text(payload, text)
+    whole = (F.size("_envelopes") == 2) & (F.get("_envelopes", F.lit(1))["event_type"] == END_MARK)
     # The parse sits inside a one-element generator, so that filters on decoded
     # fields cannot be pushed below it and re-parse the JSON: each value is
-    # parsed exactly once, but for the few that hold mistyped text.
-    once = F.struct(
-        envelopes.alias("_envelopes"),
-        F.when(mistyped, text).alias("_text"),
-        F.when(mistyped, F.try_parse_json(text)).alias("_typed"),
-    )
-    whole = (F.size("_envelopes") == 2) & (F.col("_envelopes")[1]["event_type"] == END_MARK)
+    # parsed exactly once.
     parsed = records.select(
         "topic",
         "partition",
         "offset",
         utf8_text("key").alias("record_key"),
         F.col("timestamp").alias("broker_time"),
-        F.inline(F.array(once)),
+        F.inline(F.array(F.struct(envelopes.alias("_envelopes")))),
         *extra,
-    ).withColumn("_envelope", F.when(whole, F.col("_envelopes")[0]))
+    ).withColumn("_envelope", F.when(whole, F.get("_envelopes", F.lit(0))))
     ok = F.col("_envelope.data").isNotNull()
     payload_cols = [F.when(ok, event_type).alias("event_type"), F.when(ok, sent_at).alias("sent_at")]
     # A field of a missing or non-object ``data`` is already null.
-    kinds = dict(payload.wire)
     for name in payload.field_names:
-        is_text = isinstance(kinds[name], T.StringType)
-        raw = _text_field(name, f"data.{name}") if is_text else F.col(f"_envelope.data.{name}")
-        payload_cols.append(_typed_field(payload, name, raw).alias(name))
+        payload_cols.append(_typed_field(payload, name, F.col(f"_envelope.data.{name}")).alias(name))
     return parsed.select(
         "topic",
         "partition",

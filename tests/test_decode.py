@@ -137,6 +137,7 @@ def test_encoding_round_trips_through_decoding(spark):
         '{"data":{"purchase_id":"a"}}]junk',
         '{"data":{"purchase_id":"a"}},{"data":{}}',
         '{"data":{"purchase_id":"a"}} x',
+        '{"data":{"purchase_id":"a","product_name":01}}',
         "null",
         "",
     ],
