@@ -28,7 +28,8 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -145,11 +146,10 @@ class ChangeLog:
         return T.StructType(plain + [f for c in last for f in fields if f.name == c])
 
     def create(self, spark: SparkSession) -> None:
-        """Create the table's folders if missing (empty writes)."""
+        """Create the table's folder if missing (an empty, partitioned write)."""
         empty = spark.createDataFrame([], self.read_schema())
         folders = [SOURCE_COLUMN, BATCH_COLUMN] + ([self.spec.partition_by] if self.spec.partition_by else [])
         empty.write.mode("ignore").partitionBy(*folders).parquet(self.path)
-        spark.createDataFrame([], RUNS_SCHEMA).write.mode("ignore").parquet(self.runs_path)
 
     def write_batch(self, changes: DataFrame, source: str, batch_id: int) -> None:
         """Write one batch of change rows, replacing that batch's earlier attempt.
@@ -167,14 +167,23 @@ class ChangeLog:
 
     # ------------------------------------------------------------------ runs
 
+    def _last_list(self, spark: SparkSession) -> Row | None:
+        """The newest list of runs; none before the table's first merge."""
+        try:
+            return spark.read.schema(RUNS_SCHEMA).parquet(self.runs_path).orderBy(F.desc("generation")).first()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
     def runs(self, spark: SparkSession) -> list[Run]:
         """The runs in use, the oldest and largest first."""
-        listed = spark.read.schema(RUNS_SCHEMA).parquet(self.runs_path).orderBy(F.desc("generation")).first()
+        listed = self._last_list(spark)
         return [Run(**r.asDict()) for r in listed["runs"]] if listed else []
 
     def _use_runs(self, spark: SparkSession, runs: list[Run]) -> None:
-        generation = spark.read.schema(RUNS_SCHEMA).parquet(self.runs_path).agg(F.max("generation")).first()[0] or 0
-        rows = [(generation + 1, [asdict(r) for r in runs])]
+        listed = self._last_list(spark)
+        rows = [(listed["generation"] + 1 if listed else 1, [asdict(r) for r in runs])]
         spark.createDataFrame(rows, RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(self.runs_path)
 
     def read_run(self, spark: SparkSession, run: Run) -> DataFrame:
@@ -232,6 +241,8 @@ class ChangeLog:
     def drop_runs(self, spark: SparkSession) -> None:
         """Go back to the batches alone, and empty the runs' files."""
         runs = self.runs(spark)
+        if not runs:
+            return
         self._use_runs(spark, [])
         for run in runs:
             spark.createDataFrame([], self.read_schema([])).write.mode("overwrite").parquet(join_path(self.root, run.path))
