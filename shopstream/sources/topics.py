@@ -25,6 +25,10 @@ PRODUCER_OPTIONS = {
     "kafka.linger.ms": "10",
 }
 TOPIC_PARTITIONS = 3
+# What one micro-batch takes from a topic at most, so that a backlog is worked off
+# in batches of a size that the cluster can hold and repeat.
+BATCH_BYTES = 32 << 30
+BATCH_RECORDS = 50_000_000
 
 
 def kafka_source_options(
@@ -32,6 +36,7 @@ def kafka_source_options(
     topic: str,
     starting_offsets: str | Mapping[int, int] = "latest",
     fail_on_data_loss: bool = False,
+    batch_records: int = BATCH_RECORDS,
 ) -> dict[str, str]:
     """Options for ``readStream.format("kafka")`` on one topic.
 
@@ -49,6 +54,7 @@ def kafka_source_options(
         "subscribe": topic,
         "startingOffsets": offsets,
         "failOnDataLoss": str(fail_on_data_loss).lower(),
+        "maxOffsetsPerTrigger": str(batch_records),
     }
 
 
@@ -61,18 +67,22 @@ def read_topic_stream(
     path: str | None = None,
     kafka: Mapping[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """A topic as a streaming DataFrame: from Kafka, or from Parquet record files.
 
     ``path`` is a folder of record files; a single local file is streamed by
     watching its folder with a file-name filter, since a file stream source
-    watches folders.
+    watches folders. A micro-batch takes files up to ``batch_bytes``, one at least,
+    or ``max_files_per_trigger`` files if that is given.
     """
     if kafka is not None:
         return spark.readStream.format("kafka").options(**kafka).load()
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     if _is_local_file(path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
