@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from shopstream.llm import near_duplicates as near_duplicates_module
 from shopstream.llm.components import connected_components
 from shopstream.llm.near_duplicates import near_duplicates
 
@@ -51,6 +52,36 @@ def test_components_equal_all_pairs(spark):
         assert found == slow_components(rows, size)
 
 
+def test_copies_of_unlike_copies(spark, monkeypatch):
+    """Edits of one source whose own copies are linked with each other only, compared in many small blocks."""
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_BYTES", 3_000)
+    monkeypatch.setattr(near_duplicates_module, "SLICE_BYTES", 9_000)
+    draw = random.Random(8)
+
+    def edited(words, count):
+        places = draw.sample(range(len(words)), count)
+        return [f"v{draw.randrange(10**6)}" if i in places else word for i, word in enumerate(words)]
+
+    source = [f"w{i}" for i in range(120)]
+    texts = [edited(source, 5) for _ in range(60)] + [edited(source, 14) for _ in range(30)]
+    for _ in range(4):
+        version = edited(source, 16)
+        texts += [edited(version, 3) for _ in range(12)]
+    draw.shuffle(texts)
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(documents, 2).collect()}
+    assert found == slow_components(rows, 2)
+    assert 5 < len({component for _, component in found.values()}) < 60
+
+
+def test_repeated_doc_ids_each_keep_a_row(spark):
+    text = "a b c d e f g h"
+    rows = spark.createDataFrame([(1, text), (1, text), (1, "x y z"), (2, text), (None, text)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates(rows).collect())
+    assert found == [(1, 1, 1), (1, 4, 1), (1, 4, 1), (2, 4, 1)]
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
