@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 from functools import cached_property
 
 import duckdb
@@ -27,8 +28,8 @@ from shopstream.llm.texts import as_bytes, slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces of more bytes contract all occurrences of their lowest pair in one step.
 LONG_PIECE = 64
-#: Encoded words that a task remembers, and pieces that one query contracts.
-REMEMBERED, QUERY_PIECES = 200_000, 20_000
+#: Entries that make up one generation of a Recent, and pieces that one query contracts.
+REMEMBERED, QUERY_PIECES = 100_000, 10_000
 
 CONTRACT_SHORT = """
 WITH RECURSIVE step(step_no, piece, ids) AS (
@@ -83,6 +84,27 @@ GROUP BY t.text_no ORDER BY t.text_no
 """
 
 
+class Recent(dict):
+    """What was looked up of late: entries not used for a whole generation go."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, key: str) -> bytes:
+        self[key] = found = self.older[key]
+        return found
+
+    def unknown(self, keys: set[str]) -> set[str]:
+        return {key for key in keys if key not in self and key not in self.older}
+
+    def age(self) -> None:
+        """Begin a new generation if this one is full."""
+        if len(self) > REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+
+
 class PairCoder:
     """A rank file's tokenizer; each process that uses it opens its own database."""
 
@@ -98,17 +120,27 @@ class PairCoder:
     def database(self) -> duckdb.DuckDBPyConnection:
         """Tables ``merges`` (l, r, merged) and ``vocabulary`` (id, piece with a character per byte)."""
         database = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
+        left, right, merged = self.merges
+        self._fill(database, "merges", {"l": left, "r": right, "merged": merged})
+        pieces = [piece.decode("latin-1") for piece in self.ranks]
+        self._fill(database, "vocabulary", {"id": pa.array(self.ranks.values(), pa.int32()), "piece": pieces})
+        return database
+
+    def close(self) -> None:
+        """Free the database; the next use opens it anew. Words and pieces stay remembered."""
+        if "database" in self.__dict__:
+            self.__dict__.pop("database").close()
+
+    @cached_property
+    def merges(self) -> np.ndarray:
+        """Left id, right id and merged id of each pair that makes an entry of the vocabulary."""
         merges = [
             (self.ranks[piece[:cut]], self.ranks[piece[cut:]], rank)
             for piece, rank in self.ranks.items()
             for cut in range(1, len(piece))
             if piece[:cut] in self.ranks and piece[cut:] in self.ranks
         ]
-        left, right, merged = np.array(merges, np.int32).reshape(-1, 3).T
-        self._fill(database, "merges", {"l": left, "r": right, "merged": merged})
-        pieces = [piece.decode("latin-1") for piece in self.ranks]
-        self._fill(database, "vocabulary", {"id": pa.array(self.ranks.values(), pa.int32()), "piece": pieces})
-        return database
+        return np.array(merges, np.int32).reshape(-1, 3).T
 
     @staticmethod
     def _fill(database: duckdb.DuckDBPyConnection, name: str, columns: dict) -> None:
@@ -127,8 +159,12 @@ class PairCoder:
         return {text: np.int32(rank).tobytes() for text, piece, rank in whole if text.encode() == piece}
 
     @cached_property
-    def known(self) -> dict[str, bytes]:
-        return {}
+    def words(self) -> Recent:
+        return Recent()
+
+    @cached_property
+    def pieces(self) -> Recent:
+        return Recent()
 
     @cached_property
     def pattern(self) -> regex.Pattern:
@@ -153,28 +189,29 @@ class PairCoder:
 
     def _learn(self, words: set[str]) -> None:
         """Encode words not met before; each is cut by the pattern on its own."""
+        self.pieces.age()
         cut = {word: self.pattern.findall(word) for word in words}
-        pieces = {piece for pieces in cut.values() for piece in pieces}
-        whole = {piece: self.packed_ranks[piece] for piece in pieces if piece in self.packed_ranks}
-        whole.update((piece, self.known[piece]) for piece in pieces - whole.keys() if piece in self.known)
-        rest = list(pieces - whole.keys())
+        new = self.pieces.unknown({piece for pieces in cut.values() for piece in pieces})
+        rest = []
+        for piece in new:
+            if piece in self.packed_ranks:
+                self.pieces[piece] = self.packed_ranks[piece]
+            else:
+                rest.append(piece)
         for start in range(0, len(rest), QUERY_PIECES):
             part = rest[start : start + QUERY_PIECES]
-            whole.update(zip(part, self._contract([piece.encode() for piece in part]), strict=True))
+            self.pieces.update(zip(part, self._contract([piece.encode() for piece in part]), strict=True))
         for word, pieces in cut.items():
-            self.known[word] = b"".join(map(whole.__getitem__, pieces))
+            self.words[word] = b"".join(map(self.pieces.__getitem__, pieces))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        split = [[f" {part}" if i else part for i, part in enumerate(BREAKS.split(text))] for text in texts]
-        if len(self.known) > REMEMBERED:
-            # The commonest words were met first.
-            for word in list(self.known)[REMEMBERED // 2 :]:
-                del self.known[word]
-        new = {word for words in split for word in words}.difference(self.known)
+        split = [BREAKS.split(text) for text in texts]
+        self.words.age()
+        new = self.words.unknown({word for words in split for word in words})
         if new:
             self._learn(new)
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: pa.Array) -> list[bytes]:
         """The bytes that each list of ids stands for."""
@@ -187,7 +224,7 @@ class PairCoder:
 
 
 #: A space before anything but white space always begins a new piece of the pattern.
-BREAKS = re.compile(r" (?=\S)")
+BREAKS = re.compile(r"(?= \S)")
 
 
 def encode_texts(rows: DataFrame, rank_file: str, column: str = "text", ids: str = "token_ids") -> DataFrame:
@@ -198,12 +235,13 @@ def encode_texts(rows: DataFrame, rank_file: str, column: str = "text", ids: str
     shared = rows.sparkSession.sparkContext.broadcast(PairCoder(rank_file))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "_text"):
-            lists = shared.value.encode([text.decode("utf-8", "replace") for text in batch["_text"].to_pylist()])
-            bounds = np.cumsum([0, *map(len, lists)], dtype=np.int32)
-            values = pa.array(np.concatenate(lists), pa.int32())
-            columns = batch.columns[:-1] + [pa.ListArray.from_arrays(pa.array(bounds), values)]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], ids])
+        with closing(shared.value) as coder:
+            for batch in slices(batches, "_text"):
+                lists = coder.encode([text.decode("utf-8", "replace") for text in batch["_text"].to_pylist()])
+                bounds = np.cumsum([0, *map(len, lists)], dtype=np.int32)
+                values = pa.array(np.concatenate(lists), pa.int32())
+                columns = batch.columns[:-1] + [pa.ListArray.from_arrays(pa.array(bounds), values)]
+                yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], ids])
 
     given = rows.drop(ids)
     schema = given.withColumn(ids, F.lit(None).cast("array<int>")).schema
@@ -218,11 +256,12 @@ def decode_ids(rows: DataFrame, rank_file: str, ids: str = "token_ids", column:
     shared = rows.sparkSession.sparkContext.broadcast(PairCoder(rank_file))
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                decoded = pa.array(shared.value.decode(part[ids]), pa.binary())
-                yield pa.RecordBatch.from_arrays([*part.columns, decoded], [*part.schema.names, column])
+        with closing(shared.value) as coder:
+            for batch in batches:
+                for start in range(0, len(batch), 500):
+                    part = batch.slice(start, 500)
+                    decoded = pa.array(coder.decode(part[ids]), pa.binary())
+                    yield pa.RecordBatch.from_arrays([*part.columns, decoded], [*part.schema.names, column])
 
     given = rows.drop(column)
     schema = given.withColumn(column, F.lit(None).cast("binary")).schema

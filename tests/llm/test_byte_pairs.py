@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 import tiktoken
 
+from shopstream.llm import byte_pairs
 from shopstream.llm.byte_pairs import PATTERN, PairCoder, decode_ids, encode_texts
 from shopstream.llm.jobs import rank_file
 
@@ -56,3 +57,12 @@ def test_every_vocabulary_entry_is_reached_by_merging():
     pieces = list(coder.ranks)
     ids = [int.from_bytes(x, "little") for x in coder._contract(pieces)]
     assert sum(a != b for a, b in zip(ids, coder.ranks.values(), strict=True)) == 0
+
+
+def test_forgotten_words_are_encoded_anew(monkeypatch, library):
+    monkeypatch.setattr(byte_pairs, "REMEMBERED", 2)
+    coder = PairCoder(rank_file())
+    for text in ["one twothree, xqzt", "xqzt. fourfive", "one xqzt, twothree", "one twothree, xqzt"] * 2:
+        assert coder.encode([text])[0].tolist() == library.encode_ordinary(text)
+    coder.close()
+    assert coder.encode(["sixseven xqzt!"])[0].tolist() == library.encode_ordinary("sixseven xqzt!")
