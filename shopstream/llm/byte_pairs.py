@@ -29,7 +29,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Pieces of more bytes contract all occurrences of their lowest pair in one step.
 LONG_PIECE = 64
 #: Entries that make up one generation of a Recent, and pieces that one query contracts.
-REMEMBERED, QUERY_PIECES = 100_000, 10_000
+REMEMBERED, QUERY_PIECES = 100_000, 20_000
 
 CONTRACT_SHORT = """
 WITH RECURSIVE step(step_no, piece, ids) AS (
