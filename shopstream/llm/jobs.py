@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +30,11 @@ def rank_file() -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret behind all pseudonyms: the session setting spark.shopstream.pseudonymKey."""
-    return spark.conf.get("spark.shopstream.pseudonymKey", "change-me")
+    """The secret behind all pseudonyms: the session setting spark.shopstream.pseudonymKey.
+
+    Without it, each run draws its own: equal values stay linked within the run only.
+    """
+    return spark.conf.get("spark.shopstream.pseudonymKey", None) or secrets.token_hex(32)
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:

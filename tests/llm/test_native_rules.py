@@ -105,3 +105,10 @@ def test_all_labels_certify_the_cutoffs(spark, tmp_path):
     rows.select(F.col("id").alias("doc_id"), "quality").write.parquet(f"{tmp_path}/labels.parquet")
     verdicts = jobs.quality_verdicts(spark, str(tmp_path)).where("doc_id < 1000")
     assert verdicts.where("kept").count() == verdicts.where("kept and doc_id >= 300").count() == 700
+
+
+def test_pseudonyms_have_no_public_key(spark):
+    assert jobs.pseudonym_key(spark) != jobs.pseudonym_key(spark)
+    spark.conf.set("spark.shopstream.pseudonymKey", "made up for this test")
+    assert jobs.pseudonym_key(spark) == "made up for this test"
+    spark.conf.unset("spark.shopstream.pseudonymKey")
