@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import enrich, synthetic
@@ -52,7 +54,12 @@ def synthesize_tables(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
     return stored(purchases, "synthetic-purchases")
 
 
-def synthesize_customers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, rows: int = 10_000) -> DataFrame:
-    """Write ``rows`` synthetic customers whose genders follow the folder's label weights; return them."""
+def synthesize_customers(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, rows: int = 10_000, as_of: dt.datetime = dt.datetime(2026, 1, 1)
+) -> DataFrame:
+    """Write ``rows`` synthetic customers as they stand at ``as_of``; return them.
+
+    Their genders follow the folder's label weights.
+    """
     weights = Inputs(spark, data_dir).table("label_weights")
-    return stored(synthetic.synthesize_customers(spark, rows, weights, seed), "synthetic-customers")
+    return stored(synthetic.synthesize_customers(spark, rows, weights, seed, as_of), "synthetic-customers")

@@ -11,8 +11,10 @@ import hashlib
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopstream.operators import enrich, synthetic
+from shopstream.plans import enrichment
 
 D = Decimal
 LINE_SCHEMA = (
@@ -208,3 +210,9 @@ def test_seasonal_category_shares_approach_each_months_weights(spark):
         if w.group_key in per_month:
             share = counts.get((w.group_key, w.label), 0) / per_month[w.group_key]
             assert abs(share - w.weight / totals[w.group_key]) < 0.05
+
+
+def test_customers_as_of_a_day(spark, small_dir):
+    as_of = dt.datetime(2020, 5, 1)
+    first, last = enrichment.synthesize_customers(spark, small_dir, rows=200, as_of=as_of).agg(F.min("created_at"), F.max("updated_at")).first()
+    assert dt.datetime(2018, 4, 30) < first <= last <= as_of

@@ -89,7 +89,6 @@ def test_job_runs_on_odd_tables_with_unique_keys(spark, job):
     rows = df.count()
     if key:
         assert df.select(*key).distinct().count() == rows
-    assert rows >= 0
 
 
 def test_accepted_plus_rejected_is_every_distinct_record(spark):
