@@ -38,27 +38,19 @@ def snap_price(clamped: Column) -> Column:
     return F.when(p < 10, cents).when(p < 100, halves).otherwise(units).cast("decimal(10,2)")
 
 
-def normalize_prices(lines: DataFrame, bands: DataFrame) -> DataFrame:
-    """Clamp list_price into its category band (default 10-100), then snap it.
-
-    Output: line_id, product_category, list_price, product_price.
-    """
-    bands = bands.select("product_category", "min_price", "max_price").dropDuplicates(["product_category"])
-    joined = lines.join(bands, "product_category", "left")
-    lo = F.coalesce(F.col("min_price"), F.lit(DEFAULT_MIN_PRICE).cast("decimal(10,2)"))
-    hi = F.coalesce(F.col("max_price"), F.lit(DEFAULT_MAX_PRICE).cast("decimal(10,2)"))
-    price = F.col("list_price").cast("decimal(38,15)")
-    clamped = F.least(F.greatest(price, lo), hi)
-    return joined.select(
-        "line_id",
-        "product_category",
-        "list_price",
-        F.when(F.col("list_price").isNotNull(), snap_price(clamped)).alias("product_price"),
-    )
+def with_prices(lines: DataFrame, bands: DataFrame) -> DataFrame:
+    """Add product_price: list_price clamped into its category band (default 10-100), then snapped."""
+    band = F.struct("min_price", "max_price").alias("_band")
+    bands = bands.dropDuplicates(["product_category"]).select("product_category", band)
+    lo = F.coalesce(F.col("_band.min_price"), F.lit(DEFAULT_MIN_PRICE).cast("decimal(10,2)"))
+    hi = F.coalesce(F.col("_band.max_price"), F.lit(DEFAULT_MAX_PRICE).cast("decimal(10,2)"))
+    clamped = F.least(F.greatest(F.col("list_price").cast("decimal(38,15)"), lo), hi)
+    price = F.when(F.col("list_price").isNotNull(), snap_price(clamped))
+    return lines.join(bands, "product_category", "left").withColumn("product_price", price).drop("_band")
 
 
-def price_lines(priced: DataFrame) -> DataFrame:
-    """Discount, tax and total from product_price, quantity and discount_rate.
+def with_amounts(priced: DataFrame) -> DataFrame:
+    """Add discount, tax and total from product_price, quantity and discount_rate.
 
     Each part is rounded half up to cents from unrounded values, so the parts
     may miss the total by a cent, as the stored purchases do.
@@ -67,21 +59,19 @@ def price_lines(priced: DataFrame) -> DataFrame:
     rate = F.col("discount_rate").cast("decimal(6,4)")
     discount = subtotal * rate
     tax = (subtotal - discount) * F.lit(TAX_RATE).cast("decimal(3,2)")
-    total = subtotal - discount + tax
-    return priced.select(
-        "line_id",
-        "product_price",
-        "quantity",
-        F.round(discount, 2).cast("decimal(10,2)").alias("discount_amount"),
-        F.round(tax, 2).cast("decimal(10,2)").alias("tax_amount"),
-        F.round(total, 2).cast("decimal(10,2)").alias("total_amount"),
-    )
+    parts = {"discount_amount": discount, "tax_amount": tax, "total_amount": subtotal - discount + tax}
+    return priced.withColumns({name: F.round(part, 2).cast("decimal(10,2)") for name, part in parts.items()})
+
+
+def normalize_prices(lines: DataFrame, bands: DataFrame) -> DataFrame:
+    """Each line's list_price and the product_price that its category band makes of it."""
+    return with_prices(lines, bands).select("line_id", "product_category", "list_price", "product_price")
 
 
 def price_purchases(lines: DataFrame, bands: DataFrame) -> DataFrame:
-    normalized = normalize_prices(lines, bands).select("line_id", "product_price")
-    priced = lines.select("line_id", "quantity", "discount_rate").join(normalized, "line_id")
-    return price_lines(priced)
+    """Each line's price, quantity, discount, tax and total."""
+    priced = with_amounts(with_prices(lines, bands))
+    return priced.select("line_id", "product_price", "quantity", "discount_amount", "tax_amount", "total_amount")
 
 
 def weight_intervals(weights: DataFrame, attribute: str) -> DataFrame:

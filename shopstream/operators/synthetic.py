@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.columns import md5_uuid, uniform_draw
-from shopstream.operators.enrich import assign_weighted, normalize_prices, price_lines, weight_intervals, draw_label
+from shopstream.operators.enrich import assign_weighted, draw_label, weight_intervals, with_amounts, with_prices
 
 # Syllables that names, streets and cities are composed from.
 SYLLABLES = ("ka", "lo", "mar", "el", "ve", "ri", "do", "sa", "ne", "tu", "bel", "cor", "fen", "wy", "thi", "zu")
@@ -131,10 +131,8 @@ def synthesize_purchases(
         F.concat_ws(" ", _pick(COLOURS, uniform_draw(seed, "colour", row)), _pick(PRODUCT_WORDS, uniform_draw(seed, "word", row))).alias("product_name"),
         F.lit(None).cast("string").alias("customer_id"),
     )
-    normalized = normalize_prices(order_lines, bands).select("line_id", "product_price")
-    priced = price_lines(order_lines.join(normalized, "line_id"))
     buyers = assign_customers(order_lines, customers, seed).select("line_id", "customer_id")
-    out = order_lines.drop("customer_id").join(priced.drop("quantity"), "line_id").join(buyers, "line_id")
+    out = with_amounts(with_prices(order_lines, bands)).drop("customer_id").join(buyers, "line_id")
     return out.select(
         "customer_id",
         md5_uuid(F.concat_ws(":", F.lit(str(seed)), F.lit("purchase"), row.cast("string"))).alias("purchase_id"),

@@ -95,3 +95,8 @@ def test_table_folders_are_partitioned(warehouse):
     assert any(name.startswith("date_bucket=") for name in os.listdir(by_date))
     by_cat = os.path.join(warehouse.log("purchases_by_category").path, "source=purchases", "batch_id=0")
     assert any(name.startswith("product_category=") for name in os.listdir(by_cat))
+
+
+def test_pricing_reads_order_lines_once(spark, small_dir):
+    plan = plan_text(enrichment.price_purchases(spark, small_dir))
+    assert len(re.findall(r"FileScan parquet \[[^]]*list_price|FileScan parquet \[[^]]*line_id", plan)) == 1
