@@ -8,6 +8,7 @@ cluster; the option builders below are what the jobs pass to it.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,9 +72,9 @@ def read_topic_stream(
 ) -> DataFrame:
     """A topic as a streaming DataFrame: from Kafka, or from Parquet record files.
 
-    ``path`` is a folder of record files; a single local file is streamed by
-    watching its folder with a file-name filter, since a file stream source
-    watches folders. A micro-batch takes files up to ``batch_bytes``, one at least,
+    ``path`` is a folder of record files, or a pattern of folders or files; local
+    files are streamed by watching their folder with a file-name filter, since a file
+    stream source watches folders. A micro-batch takes files up to ``batch_bytes``, one at least,
     or ``max_files_per_trigger`` files if that is given.
     """
     if kafka is not None:
@@ -90,13 +91,13 @@ def read_topic_stream(
 
 
 def _is_local_file(path: str) -> bool:
-    """True for a plain or file: path naming a single local file."""
+    """True for a plain or file: path naming local files: one, or several by a pattern with braces."""
     local = path[len("file:"):] if path.startswith("file:") else path
     if "://" in local:
         return False
     while local.startswith("//"):
         local = local[1:]
-    return os.path.isfile(local)
+    return os.path.isfile(re.sub(r"\{([^,}]*)[^}]*\}", r"\1", local))
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:

@@ -146,10 +146,17 @@ class ChangeLog:
         return T.StructType(plain + [f for c in last for f in fields if f.name == c])
 
     def create(self, spark: SparkSession) -> None:
-        """Create the table's folder if missing (an empty, partitioned write)."""
-        empty = spark.createDataFrame([], self.read_schema())
-        folders = [SOURCE_COLUMN, BATCH_COLUMN] + ([self.spec.partition_by] if self.spec.partition_by else [])
-        empty.write.mode("ignore").partitionBy(*folders).parquet(self.path)
+        """Create the table if missing, as a file without rows."""
+        self._show_columns(spark, join_path(self.path, f"{SOURCE_COLUMN}=none", f"{BATCH_COLUMN}=-1"))
+
+    def _show_columns(self, spark: SparkSession, folder: str) -> None:
+        """Write a file without rows that shows the columns to readers without a schema, such as SQL views.
+
+        Its folder is named by a word, or they would take days for dates and codes for numbers.
+        """
+        columns = [f for f in self.data_schema.fields if f.name != self.spec.partition_by]
+        target = join_path(folder, f"{self.spec.partition_by}=none") if self.spec.partition_by else folder
+        spark.createDataFrame([], T.StructType(columns)).write.mode("ignore").parquet(target)
 
     def write_batch(self, changes: DataFrame, source: str, batch_id: int) -> None:
         """Write one batch of change rows, replacing that batch's earlier attempt.
@@ -199,19 +206,22 @@ class ChangeLog:
         """Buckets are powers of two, so a bucket's rows fall into few buckets of any other number."""
         return F.pmod(F.xxhash64(*(columns or self.bucket_by)), F.lit(buckets))
 
-    def merge(self, spark: SparkSession, finished: Mapping[str, int] | None = None, growth: int = 2) -> None:
+    def merge(
+        self, spark: SparkSession, finished: Mapping[str, int] | None = None, growth: int = 2, ended: bool = False
+    ) -> None:
         """Merge finished batches, and the runs less than ``growth`` times as large, into a new run.
 
         ``finished`` names sources' last complete batches; of any other source all but
         the newest are taken as complete, as a stream ends one batch before it starts
-        the next. One merge of a table may run at a time, beside any number of readers
+        the next. Once all streams have ended without a failure (``ended``), the newest are
+        complete too. One merge of a table may run at a time, beside any number of readers
         and the streams. Batches that a run covers are not read any more and may be
         removed from storage.
         """
         runs = self.runs(spark)
         later = self.later_batches(spark, runs)
         newest = later.groupBy(SOURCE_COLUMN).agg(F.max(BATCH_COLUMN)).collect()
-        finished = {r[0]: r[1] - 1 for r in newest} | dict(finished or {})
+        finished = {r[0]: r[1] if ended else r[1] - 1 for r in newest} | dict(finished or {})
         fresh = later.where(covered(finished))
         row_count, through = fresh.count(), {**(runs[-1].through if runs else {}), **finished}
         if not row_count:
@@ -237,6 +247,8 @@ class ChangeLog:
         rows = sort_for_storage(rows, self.spec.clustering or [(c, False) for c in self.spec.key], folder)
         writer = with_bloom_filters(rows.write, self.spec)
         (writer.partitionBy(folder) if folder else writer).parquet(target)
+        if self.spec.partition_by and not self.bucket_by:
+            self._show_columns(rows.sparkSession, target)
 
     def drop_runs(self, spark: SparkSession) -> None:
         """Go back to the batches alone, and empty the runs' files."""
@@ -280,6 +292,28 @@ class ChangeLog:
         """The table's rows: the latest change per primary key."""
         return self.combined(self.changes(spark)).select(*self.spec.columns)
 
+    def query(self, spark: SparkSession) -> str:
+        """SQL that gives the table's rows, for tables without a ``combine`` of their own.
+
+        It reads the runs now in use and every batch after them, also those written
+        later. A merge leaves its result as it is, but a new query then reads less.
+        """
+        runs = self.runs(spark)
+        inner = dict.fromkeys([*self.spec.columns, *self.spec.key, *self.version])
+        shown = ", ".join(f"coalesce({c}, '') AS {c}" if c == self.spec.partition_by else quoted(c) for c in inner)
+        merged = [f"{SOURCE_COLUMN} = '{source}' AND {BATCH_COLUMN} <= {last}" for source, last in (runs[-1].through if runs else {}).items()]
+        later = f" WHERE NOT ({' OR '.join(merged)})" if merged else ""
+        parts = [f"SELECT {shown} FROM parquet.{quoted(self.path)}{later}"]
+        parts += [f"SELECT {shown} FROM parquet.{quoted(join_path(self.root, run.path))}" for run in runs]
+        key, version = ", ".join(map(quoted, self.spec.key)), ", ".join(f"{quoted(c)} DESC" for c in self.version)
+        ranked = f"SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {version}) AS _rank FROM ({' UNION ALL '.join(parts)})"
+        return f"SELECT {', '.join(map(quoted, self.spec.columns))} FROM ({ranked}) WHERE _rank = 1"
+
+
+def quoted(name: str) -> str:
+    """A name or path as SQL takes it, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
 
 def covered(through: Mapping[str, int]) -> F.Column:
     """Whether a change row's batch is among those up to a number per source."""
