@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data, in DataFrame functions only.
 
-Card numbers with a right check digit, phone numbers, IPv4 addresses and valid
-dates are permuted within their own format by a keyed Feistel network, so equal
+Card and bank account numbers with right check digits, social security and phone
+numbers, IP addresses and valid dates are permuted within their own format by a keyed Feistel network, so equal
 values stay equal in every document, different ones stay different, and valid
 ones stay valid. E-mail addresses and secrets, which have no such format, get
 keyed digests.
@@ -17,12 +17,20 @@ ROUNDS = 8
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}",
     "date": r"(?<![\d.-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\d-])",
-    "phone": r"(?<![\p{L}\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)|(?<![\p{L}\d])\+\d{10,14}(?!\d)",
+    "social": r"(?<![\p{L}\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\p{L}\d-])",
+    "phone": r"(?<![\p{L}\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<![\p{L}\d])\+\d{10,14}(?!\d)"
+    r"|(?<![\p{L}\d])\+(?=(?:[ ().-]{0,2}\d){8})\d{1,3}[ .-]?(?:\(\d{1,5}\)|\d{1,5})(?:[ .-]?\d{2,8}){1,4}(?!\d)",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)",
+    "address6": r"(?<![\p{L}\d:])(?=[A-Fa-f:]{0,24}\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"|(?=(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\p{L}\d:]))[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5}::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?)(?![\p{L}\d:])",
+    "account": r"(?<![\p{L}\d])[A-Z]{2}\d\d(?:(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?|[A-Z0-9]{11,30})(?![\p{L}\d])",
     "card": r"(?<![\p{L}\d])(?:(?:\d{4}[ -]){3}\d{4}|\d{13,19})(?![\p{L}\d])",
     "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=(?i:password|passwd|secret|api_key)=)[^\s\"']{6,}+"
+    r"|(?<=(?i:password|passwd|api_key): ?)(?=[^\s\"'\d]*+\d)[^\s\"']{6,}+"
     r"|(?<![\p{L}\d])(?=[0-9]*+[A-Fa-f])(?=[A-Fa-f]*+[0-9])[0-9A-Fa-f]{16,}+(?![\p{L}\d])",
 }
+#: Country codes of phone numbers: of one digit, of two, and all others of three.
+COUNTRY_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 ANY = "|".join(PATTERNS.values())
 #: What every such value has in it; most texts have none of these and are not searched further.
 HINT = r"[@\d=]|AKIA"
@@ -94,10 +102,53 @@ def new_card(value: Column, key: str) -> Column:
 
 
 def new_phone(value: Column, key: str) -> Column:
-    """The last ten digits change; a country code stays."""
+    """All digits change but those of a country code."""
     digits = only_digits(value)
-    code = F.substr(digits, F.lit(1), F.length(digits) - 10)
-    return refilled(value, F.concat(code, permuted_digits(F.right(digits, F.lit(10)), key, "phone")))
+    code = F.when(value.startswith("+"), F.regexp_extract(digits, COUNTRY_CODE, 0)).otherwise("")
+    return refilled(value, F.concat(code, permuted_digits(F.substr(digits, F.length(code) + 1), key, "phone")))
+
+
+def new_social(value: Column, key: str) -> Column:
+    """Another number that could have been issued: no part is zero, and the first is neither 666 nor from 900 on."""
+    area, group, serial = (F.split(value, "-")[i].cast("int") for i in range(3))
+    place = (area - 1 - (area > 666).cast("int")) * 99 + group - 1
+    pair = permuted(place, serial - 1, (F.lit(898 * 99), F.lit(9999)), key, "social")
+    first = F.floor(pair["left"] / 99) + 1
+    numbers = (first + (first >= 666).cast("int"), 3), (pair["left"] % 99 + 1, 2), (pair["right"] + 1, 4)
+    return F.concat_ws("-", *[F.lpad(n.cast("string"), width, "0") for n, width in numbers])
+
+
+def remainder_97(text: Column) -> Column:
+    """The remainder by 97 of a number whose letters stand for 10 to 35."""
+
+    def add(rest: Column, char: Column) -> Column:
+        number = F.conv(char, 36, 10).cast("int")
+        return (rest * F.when(number > 9, 100).otherwise(10) + number) % 97
+
+    return F.aggregate(F.split(text, ""), F.lit(0), add)
+
+
+def new_account(value: Column, key: str) -> Column:
+    """Another valid account number of the same country and grouping; null if the check digits are wrong."""
+    plain = F.replace(value, F.lit(" "), F.lit(""))
+    country, body = F.left(plain, F.lit(2)), F.substr(plain, F.lit(5))
+    other = refilled(body, permuted_digits(only_digits(body), key, "account"))
+    check = F.lpad((98 - remainder_97(F.concat(other, country, F.lit("00")))).cast("string"), 2, "0")
+    valid = remainder_97(F.concat(body, F.left(plain, F.lit(4)))) == 1
+    return F.when(valid & (F.length(only_digits(body)) > 1), refilled(value, F.concat(check, only_digits(other))))
+
+
+def new_address6(value: Column, key: str) -> Column:
+    """Another address in full form; the short and full forms of one address get the same."""
+    ends = F.transform(F.split(value, "::"), lambda end: F.filter(F.split(end, ":"), lambda part: part != ""))
+    after = F.coalesce(F.get(ends, 1), F.array().cast("array<string>"))
+    zeros = F.array_repeat(F.lit("0"), 8 - F.size(ends[0]) - F.size(after))
+    parts = F.transform(F.concat(ends[0], zeros, after), lambda part: F.conv(part, 16, 10).cast("long"))
+    size, numbers = F.lit(1 << 32), []
+    for i in (0, 4):
+        pair = permuted(parts[i] * 65536 + parts[i + 1], parts[i + 2] * 65536 + parts[i + 3], (size, size), key, f"address6-{i}")
+        numbers += [part for side in ("left", "right") for part in (F.floor(pair[side] / 65536), pair[side] % 65536)]
+    return F.concat_ws(":", *[F.lower(F.hex(n.cast("long"))) for n in numbers])
 
 
 def new_address(value: Column, key: str) -> Column:
@@ -133,11 +184,15 @@ def new_secret(value: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value found by PATTERNS."""
     email = F.concat(F.lit("user-"), F.substring(keyed(key, "email", F.lower(value)), 1, 12), F.lit("@example.invalid"))
+    no_account = F.when(value.rlike(rf"^(?:{PATTERNS['secret']})$"), new_secret(value, key)).otherwise(value)
     return (
         F.when(value.contains("@"), email)
         .when(value.rlike(rf"^(?:{PATTERNS['date']})$"), new_date(value, key))
+        .when(value.rlike(rf"^(?:{PATTERNS['social']})$"), new_social(value, key))
         .when(value.rlike(rf"^(?:{PATTERNS['phone']})$"), new_phone(value, key))
         .when(value.rlike(rf"^(?:{PATTERNS['address']})$"), new_address(value, key))
+        .when(value.rlike(rf"^(?:{PATTERNS['address6']})$"), new_address6(value, key))
+        .when(value.rlike(rf"^(?:{PATTERNS['account']})$"), F.coalesce(new_account(value, key), no_account))
         .when(value.rlike(rf"^(?:{PATTERNS['card']})$"), new_card(value, key))
         .otherwise(new_secret(value, key))
     )

@@ -45,6 +45,45 @@ def test_pseudonyms(spark):
     assert pseudonymise(rows.limit(0), "key").collect() == []
 
 
+def of_97(account):
+    plain = account.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+
+def test_more_formats_of_personal_data(spark):
+    # Made-up values, and how their pseudonyms must look.
+    values = {
+        "+49 30 12345678": r"\+49 \d\d \d{8}",
+        "+33 6 12 34 56 78": r"\+33 \d \d\d \d\d \d\d \d\d",
+        "+1 555 123 4567": r"\+1 \d{3} \d{3} \d{4}",
+        "555 123 4567": r"\d{3} \d{3} \d{4}",
+        "123-45-6789": r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}",
+        "DE89 3704 0044 0532 0130 00": r"DE\d\d \d{4} \d{4} \d{4} \d{4} \d\d",
+        "DE89370400440532013000": r"DE\d{20}",
+        "GB82 WEST 1234 5698 7654 32": r"GB\d\d WEST \d{4} \d{4} \d{4} \d\d",
+        "2001:db8::1": r"(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}",
+        "2001:0db8:0:0:0:0:0:1": r"(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}",
+        "password: hunter2secret": r"password: [0-9a-f]{13}",
+    }
+    rows = spark.createDataFrame([(f"see {v} end",) for v in values], "text string")
+    out = {}
+    for (value, shape), row in zip(values.items(), pseudonymise(rows, "key").collect(), strict=True):
+        found = re.fullmatch(rf"see ({shape}) end", row.text)
+        assert found and found[1] != value and row.n_replaced == 1, (value, row.text)
+        out[value] = found[1]
+    accounts = [v for k, v in out.items() if k[:2] in ("DE", "GB")]
+    assert [of_97(a) for a in accounts] == [1, 1, 1] and accounts[0].replace(" ", "") == accounts[1]
+    assert out["2001:db8::1"] == out["2001:0db8:0:0:0:0:0:1"]
+    assert out["+1 555 123 4567"] == "+1 " + out["555 123 4567"]
+
+
+def test_lookalikes_stay(spark):
+    # Made-up: a wrong check digit, C++ names, times, plain words after a colon, and numbers that were never issued.
+    texts = ["GB83 WEST 1234 5698 7654 32", "std::add and face::b", "at 12:34:56", "password: required", "000-12-3456 and 12-345-6789"]
+    rows = pseudonymise(spark.createDataFrame([(t,) for t in texts], "text string"), "key").collect()
+    assert [r.text for r in rows] == texts and not any(r.n_replaced for r in rows)
+
+
 def test_long_secrets_are_replaced_whole(spark):
     # Made-up secrets: a long key, a long hex string, one that begins with many digits, and a very long one.
     secrets = ["api_key=" + "Zq7-" * 50, "f0" * 100, "1" * 40 + "a" * 10, "secret=" + "y_" * 50_000]
