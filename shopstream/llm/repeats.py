@@ -113,20 +113,33 @@ def shared_keys(texts: DataFrame) -> np.ndarray:
             new = np.ones(len(windows.keys), bool)
             new[1:] = (windows.keys[1:] != windows.keys[:-1]) | (windows.text_of[1:] != windows.text_of[:-1])
             documents = batch["doc_id"].take(pa.array(windows.text_of[new]))
-            cell, bits = cells(windows.keys[new])
-            columns = [pa.array(windows.keys[new].view(np.int64)), documents, pa.array(cell), pa.array(bits.view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "cell", "bits"])
+            yield pa.RecordBatch.from_arrays([pa.array(windows.keys[new].view(np.int64)), documents], ["key", "doc_id"])
 
-    found = texts.mapInArrow(keys, "key long, doc_id long, cell long, bits long").groupBy("key", "cell", "bits")
+    def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cell, bits = cells(batch["key"].to_numpy().view(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(bits.view(np.int64))], ["cell", "bits"])
+
+    found = texts.select("doc_id", "text").mapInArrow(keys, "key long, doc_id long").groupBy("key")
     several = found.agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    rows = several.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+    rows = several.select("key").mapInArrow(places, "cell long, bits long").groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
     filled = np.zeros(FILTER_CELLS, np.uint64)
     filled[rows["cell"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return filled
 
 
+def window_prints(words: Words, sums: np.ndarray, begins: np.ndarray) -> list[np.ndarray]:
+    """Two fingerprints of the window at each of ``begins``; the second weighs other numbers for the same words."""
+    control = prefix_sums(mixed(words.prints))
+    return [span_prints(values, begins, begins + WINDOW).view(np.int64) for values in (sums, control)]
+
+
 def repeated_windows(texts: DataFrame) -> DataFrame:
-    """(doc_id, starts): the first words of windows that also start in a document with a smaller doc_id."""
+    """(doc_id, text_key, starts): the first words of windows that also start in a document with a smaller doc_id.
+
+    Windows are the same if two independent 64-bit fingerprints of their words agree:
+    one alone would meet by chance among the windows of a very large corpus.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(shared_keys(texts))
 
     def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,15 +150,17 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
             cell, bits = cells(windows.keys)
             kept = np.flatnonzero(shared.value[cell] & bits == bits)
             begins, text_of = windows.starts[kept], windows.text_of[kept]
-            prints = span_prints(sums, begins, begins + WINDOW).view(np.int64)
+            prints = window_prints(words, sums, begins)
             at = (begins - words.firsts[text_of]).astype(np.int32)
-            columns = [pa.array(prints), batch["doc_id"].take(pa.array(text_of)), pa.array(at)]
-            yield pa.RecordBatch.from_arrays(columns, ["window", "doc_id", "start"])
+            owners = [batch[name].take(pa.array(text_of)) for name in ("doc_id", "text_key")]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, prints), *owners, pa.array(at)], names)
 
-    windows = stored(texts.mapInArrow(candidates, "window long, doc_id long, start int"), "windows")
-    firsts = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    later = windows.join(firsts.select("window", "first"), "window").where("doc_id > first")
-    return later.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    names = ["window", "control", "doc_id", "text_key", "start"]
+    windows = stored(texts.mapInArrow(candidates, "window long, control long, doc_id long, text_key long, start int"), "windows")
+    same = ["window", "control"]
+    firsts = windows.groupBy(same).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    later = windows.join(firsts.select(*same, "first"), same).where("doc_id > first")
+    return later.groupBy("doc_id", "text_key").agg(F.collect_list("start").alias("starts"))
 
 
 def remove_repeats(rows: DataFrame) -> DataFrame:
@@ -154,9 +169,12 @@ def remove_repeats(rows: DataFrame) -> DataFrame:
     Each word goes that lies in a window of 50 words which also starts in a
     document with a smaller doc_id; the first document keeps its passage. Kept
     words are joined by one space. Null texts have no words; texts under 50 words
-    stay whole.
+    stay whole. Rows that share a doc_id are judged one by one, and none is earlier
+    than the other; rows without a doc_id stay whole and make no passage a repeat.
     """
     texts = rows.select(F.col("doc_id").cast("long"), as_bytes().alias("text"))
+    # Tells rows of one doc_id apart; rows with equal texts have the same windows anyway.
+    texts = texts.withColumn("text_key", F.xxhash64("text"))
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -177,5 +195,5 @@ def remove_repeats(rows: DataFrame) -> DataFrame:
             columns = [batch["doc_id"], pa.array(words.counts), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept_text"])
 
-    marked = texts.join(repeated_windows(texts.where("doc_id is not null")), "doc_id", "left")
+    marked = texts.join(repeated_windows(texts.where("doc_id is not null")), ["doc_id", "text_key"], "left")
     return marked.mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept_text string")

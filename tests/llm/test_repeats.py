@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from shopstream.llm.repeats import WINDOW, remove_repeats
+from shopstream.llm.repeats import WINDOW, remove_repeats, window_prints
+from shopstream.llm.texts import prefix_sums, split_words
 
 
 def slow_removal(rows):
@@ -54,3 +57,32 @@ def test_documents(spark, small_dir):
     found = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in remove_repeats(documents).collect()}
     assert found == slow_removal([tuple(r) for r in documents.collect()])
     assert remove_repeats(documents.limit(0)).collect() == []
+
+
+def test_repeated_and_missing_doc_ids(spark):
+    """Rows of one doc_id have no claim on each other's passages; rows without one take no part."""
+    passage, other = " ".join(f"p{i}" for i in range(60)), " ".join(f"q{i}" for i in range(55))
+    rows = [
+        (None, passage),
+        (None, None),
+        (3, f"{passage} end"),
+        (3, f"a few words more {passage} {other}"),
+        (3, "short"),
+        (3, None),
+        (5, f"{other} tail"),
+        (5, f"new {passage}"),
+        (5, f"new {passage}"),
+    ]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    whole = [(doc, len((text or "").split()), 0, text or "") for doc, text in rows[:6]]
+    cut = [(5, 56, 55, "tail"), (5, 61, 60, "new"), (5, 61, 60, "new")]
+    assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, whole + cut))
+
+
+def test_windows_that_share_one_fingerprint_differ_in_the_other():
+    words = split_words(pa.array([" ".join(f"w{i}" for i in range(WINDOW + 1)).encode()], pa.binary()))
+    colliding = np.zeros(len(words.prints) + 1, np.uint64)
+    first, control = window_prints(words, colliding, np.array([0, 1]))
+    assert first[0] == first[1]
+    assert control[0] != control[1]
+    assert len(set(window_prints(words, prefix_sums(words.prints), np.array([0, 1]))[0])) == 2
