@@ -59,9 +59,7 @@ def _typed_field(payload: Payload, name: str, raw: Column) -> Column:
     return raw
 
 
-def decode_records(
-    records: DataFrame, payload: Payload, keep_value: bool = False, carry: tuple[str, ...] = ()
-) -> DataFrame:
+def decode_records(records: DataFrame, payload: Payload, keep_value: bool = False) -> DataFrame:
     """One typed row per input record, repeats kept.
 
     Output: topic, partition, offset, record_key, broker_time, payload_ok,
@@ -70,9 +68,8 @@ def decode_records(
     time (``envelope_event_type``, ``envelope_sent_at``, set even when ``data``
     is not an object), for the reject table and the event log. It is a pure
     projection (no shuffle), usable on batch and streaming DataFrames alike.
-    Columns named in ``carry`` are passed through unchanged at the end.
     """
-    extra = (["value"] if keep_value else []) + list(carry)
+    extra = ["value"] if keep_value else []
     # The parser keeps fields read before a syntax error, so a record whose
     # payload failed is re-checked as a whole; only those few records pay for
     # the second parse, since CASE evaluates its branches lazily.

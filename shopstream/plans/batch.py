@@ -17,7 +17,7 @@ from shopstream.operators.tables import event_log_rows
 from shopstream.operators.tables import project_by_category as by_category
 from shopstream.operators.tables import project_by_date as by_date
 from shopstream.operators.decode import decode_records, dedupe_records
-from shopstream.operators.validate import accepted, rejected, with_reject_reason
+from shopstream.operators.validate import accepted, with_reject_reason
 from shopstream.plans.inputs import Inputs
 from shopstream.schemas import CUSTOMER, PURCHASE, PURCHASES_BY_CATEGORY, PURCHASES_BY_DATE, STREAMING_EVENTS
 from shopstream.sources.topics import read_topic
@@ -42,7 +42,7 @@ def decode_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct record of either topic that fails validation, with its reason."""
     inputs = Inputs(spark, data_dir)
-    return rejected(inputs.checked(CUSTOMER), CUSTOMER).unionByName(rejected(inputs.checked(PURCHASE), PURCHASE))
+    return inputs.rejected(CUSTOMER).unionByName(inputs.rejected(PURCHASE))
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,19 +55,13 @@ def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     parts = []
     for payload, keys in ((CUSTOMER, ["customer_id"]), (PURCHASE, ["customer_id", "purchase_id"])):
-        records = inputs.records(payload)
-        copies = records.groupBy("topic", "partition", "offset").agg(
+        checked = with_reject_reason(inputs.decoded(payload), payload)
+        copies = checked.groupBy("topic", "partition", "offset").agg(
             F.count(F.lit(1)).alias("copies"),
-            F.first("key").alias("key"),
-            F.first("value").alias("value"),
-            F.first("timestamp").alias("timestamp"),
-            F.first("timestampType").alias("timestampType"),
+            F.first("reject_reason").alias("reject_reason"),
+            *[F.first(F.lower(key)).alias(key) for key in keys],
         )
-        checked = with_reject_reason(decode_records(copies, payload, carry=("copies",)), payload)
-        checked = checked.withColumn("customer_id", F.lower("customer_id"))
-        if payload is PURCHASE:
-            checked = checked.withColumn("purchase_id", F.lower("purchase_id"))
-        parts.append(quality.duplicate_messages(checked, {payload.topic: keys}))
+        parts.append(quality.duplicate_messages(copies, {payload.topic: keys}))
     return parts[0].unionByName(parts[1])
 
 
@@ -200,8 +194,8 @@ def resend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed in re-sent purchases, over the purchase topic and its later corrections."""
     inputs = Inputs(spark, data_dir)
     corrections = read_topic(inputs.spark, table_file(data_dir, "correction_topic"))
-    records = dedupe_records(inputs.records(PURCHASE).unionByName(corrections))
-    return reports.resend_changes(accepted(decode_records(records, PURCHASE), PURCHASE))
+    records = inputs.records(PURCHASE).unionByName(corrections)
+    return reports.resend_changes(dedupe_records(accepted(decode_records(records, PURCHASE), PURCHASE)))
 
 
 def statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:

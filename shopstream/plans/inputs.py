@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shopstream.operators.decode import decode_records, dedupe_records
 from shopstream.operators.tables import current_customers, current_purchases
-from shopstream.operators.validate import accepted, with_reject_reason
+from shopstream.operators.validate import accepted, rejected, with_reject_reason
 from shopstream.schemas import CUSTOMER, PURCHASE, Payload
 from shopstream.sources.topics import read_topic
 from shopstream.sources.warehouse import table_file
@@ -48,17 +48,20 @@ class Inputs:
     def decoded(self, payload: Payload) -> DataFrame:
         return decode_records(self.records(payload), payload)
 
-    # distinct records with their validation outcome and raw value
+    # distinct records with their validation outcome and raw value; decoded before
+    # they are shuffled, so that only the columns a job uses travel
     def checked(self, payload: Payload) -> DataFrame:
-        decoded = decode_records(dedupe_records(self.records(payload)), payload, keep_value=True)
-        return with_reject_reason(decoded, payload)
+        decoded = decode_records(self.records(payload), payload, keep_value=True)
+        return dedupe_records(with_reject_reason(decoded, payload))
 
     # accepted change rows: every accepted record once, ids lower-cased
     def accepted(self, payload: Payload, distinct: bool = True) -> DataFrame:
-        records = self.records(payload)
-        if distinct:
-            records = dedupe_records(records)
-        return accepted(decode_records(records, payload), payload)
+        rows = accepted(self.decoded(payload), payload)
+        return dedupe_records(rows) if distinct else rows
+
+    # distinct rejected records with their reason and raw value
+    def rejected(self, payload: Payload) -> DataFrame:
+        return dedupe_records(rejected(decode_records(self.records(payload), payload, keep_value=True), payload))
 
     @cached_property
     def customers(self) -> DataFrame:

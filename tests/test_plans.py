@@ -30,6 +30,15 @@ def test_each_value_is_parsed_once(spark, small_dir):
     assert plan.count("from_json(") == 1
 
 
+@pytest.mark.parametrize(
+    "job", [batch.ingest_throughput, batch.reject_summary, batch.late_arrivals, batch.duplicate_messages, batch.customer_versions]
+)
+def test_raw_values_are_not_shuffled(spark, small_dir, job):
+    plan = plan_text(job(spark, small_dir))
+    assert "Exchange" in plan and "from_json(" in plan
+    assert "first(value#" not in plan
+
+
 def test_topic_scan_reads_only_needed_columns(spark, small_dir):
     plan = plan_text(batch.category_stats(spark, small_dir))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
