@@ -190,8 +190,10 @@ class PairCoder:
     def _learn(self, words: set[str]) -> None:
         """Encode words not met before; each is cut by the pattern on its own."""
         self.pieces.age()
-        cut = {word: self.pattern.findall(word) for word in words}
-        new = self.pieces.unknown({piece for pieces in cut.values() for piece in pieces})
+        # A space and letters are one piece of the pattern.
+        plain = {word for word in words if word[1:].isalpha() and word[0] == " "}
+        cut = {word: self.pattern.findall(word) for word in words - plain}
+        new = self.pieces.unknown(plain.union(*cut.values()))
         rest = []
         for piece in new:
             if piece in self.packed_ranks:
@@ -201,8 +203,8 @@ class PairCoder:
         for start in range(0, len(rest), QUERY_PIECES):
             part = rest[start : start + QUERY_PIECES]
             self.pieces.update(zip(part, self._contract([piece.encode() for piece in part]), strict=True))
-        for word, pieces in cut.items():
-            self.words[word] = b"".join(map(self.pieces.__getitem__, pieces))
+        self.words.update((word, self.pieces[word]) for word in plain)
+        self.words.update((word, b"".join(map(self.pieces.__getitem__, pieces))) for word, pieces in cut.items())
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
