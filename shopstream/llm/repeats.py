@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.texts import Words, as_bytes, mixed, packed, prefix_sums, slices, span_prints, split_words, stored
+from shopstream.llm.texts import Words, as_bytes, mixed, packed, prefix_sums, slices, span_prints, split_words
 
 WINDOW = 50
 LONGEST_RUN, PAIR_ROUNDS = 3, 2
@@ -156,7 +156,8 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*map(pa.array, prints), *owners, pa.array(at)], names)
 
     names = ["window", "control", "doc_id", "text_key", "start"]
-    windows = stored(texts.mapInArrow(candidates, "window long, control long, doc_id long, text_key long, start int"), "windows")
+    # Found twice rather than stored: a second pass over the texts takes less than the disk for all windows.
+    windows = texts.mapInArrow(candidates, "window long, control long, doc_id long, text_key long, start int")
     same = ["window", "control"]
     firsts = windows.groupBy(same).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     later = windows.join(firsts.select(*same, "first"), same).where("doc_id > first")
