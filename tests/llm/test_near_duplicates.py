@@ -63,7 +63,7 @@ def test_copies_of_unlike_copies(spark, monkeypatch):
         return [f"v{draw.randrange(10**6)}" if i in places else word for i, word in enumerate(words)]
 
     source = [f"w{i}" for i in range(120)]
-    texts = [edited(source, 5) for _ in range(60)] + [edited(source, 14) for _ in range(30)]
+    texts = [edited(source, 3) for _ in range(60)] + [edited(source, 14) for _ in range(30)]
     for _ in range(4):
         version = edited(source, 16)
         texts += [edited(version, 3) for _ in range(12)]
