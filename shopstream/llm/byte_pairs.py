@@ -22,10 +22,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.texts import as_bytes, slices
+from shopstream.llm.texts import as_bytes, packed, slices
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+ANY_PATTERN = regex.compile(PATTERN)
+#: The same for texts of Latin letters alone: the standard library splits them twice as fast,
+#: but has no classes for the letters and numbers of all scripts.
+LATIN_PATTERN = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+NOT_LATIN = re.compile(r"[^\t-\r -~\u00C0-\u024F]")
 #: Pieces of more bytes contract all occurrences of their lowest pair in one step.
 LONG_PIECE = 64
 #: Entries that make up one generation of a Recent, and pieces that one query contracts.
@@ -76,12 +81,22 @@ WITH RECURSIVE step(piece, ids) USING KEY (piece) AS (
 SELECT ids FROM step ORDER BY piece
 """
 
-DECODE = """
-SELECT t.text_no, array_to_string(list(v.piece ORDER BY t.pos), '') AS piece
-FROM (SELECT text_no, unnest(ids) AS id, unnest(range(len(ids))) AS pos FROM texts) t
-JOIN vocabulary v ON v.id = t.id
-GROUP BY t.text_no ORDER BY t.text_no
-"""
+DECODE = "SELECT t.place, v.piece FROM tokens t JOIN vocabulary v ON v.id = t.id"
+
+
+def bounds_of(lists: pa.Array) -> np.ndarray:
+    """Where each list begins and ends in the flattened values."""
+    return np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy()])
+
+
+def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The stretches of some data between neighbouring bounds, given in bytes."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+
+
+def split_pieces(text: str) -> list[str]:
+    """The pieces that a text is encoded by."""
+    return (ANY_PATTERN if NOT_LATIN.search(text) else LATIN_PATTERN).findall(text)
 
 
 class Recent(dict):
@@ -118,18 +133,19 @@ class PairCoder:
 
     @cached_property
     def database(self) -> duckdb.DuckDBPyConnection:
-        """Tables ``merges`` (l, r, merged) and ``vocabulary`` (id, piece with a character per byte)."""
+        """Tables ``merges`` (l, r, merged) and ``vocabulary`` (id, piece)."""
         database = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         left, right, merged = self.merges
         self._fill(database, "merges", {"l": left, "r": right, "merged": merged})
-        pieces = [piece.decode("latin-1") for piece in self.ranks]
-        self._fill(database, "vocabulary", {"id": pa.array(self.ranks.values(), pa.int32()), "piece": pieces})
+        self._fill(database, "vocabulary", {"id": pa.array(self.ranks.values(), pa.int32()), "piece": pa.array(self.ranks, pa.binary())})
         return database
 
     def close(self) -> None:
-        """Free the database; the next use opens it anew. Words and pieces stay remembered."""
+        """Free the database and the pieces remembered; the next use begins anew."""
+        self.__dict__.pop("pieces", None)
         if "database" in self.__dict__:
             self.__dict__.pop("database").close()
+        pa.default_memory_pool().release_unused()
 
     @cached_property
     def merges(self) -> np.ndarray:
@@ -158,75 +174,55 @@ class PairCoder:
         whole = ((piece.decode("utf-8", "ignore"), piece, rank) for piece, rank in self.ranks.items())
         return {text: np.int32(rank).tobytes() for text, piece, rank in whole if text.encode() == piece}
 
-    @cached_property
-    def words(self) -> Recent:
-        return Recent()
-
     @cached_property
     def pieces(self) -> Recent:
         return Recent()
 
-    @cached_property
-    def pattern(self) -> regex.Pattern:
-        return regex.compile(PATTERN)
-
-    def _contract(self, pieces: list[bytes]) -> list[bytes]:
+    def _contract(self, pieces: list[bytes] | list[str]) -> list[bytes]:
         """Each piece's ids as packed 32-bit numbers."""
-        found: dict[int, bytes] = {}
-        for query, wanted in ((CONTRACT_SHORT, False), (CONTRACT_LONG, True)):
-            chosen = [i for i, piece in enumerate(pieces) if (len(piece) > LONG_PIECE) == wanted]
-            if not chosen:
+        column = pa.array(pieces).cast(pa.binary())
+        long = np.diff(packed(column)[1]) > LONG_PIECE
+        found = np.empty(len(pieces), object)
+        for query, chosen in ((CONTRACT_SHORT, np.flatnonzero(~long)), (CONTRACT_LONG, np.flatnonzero(long))):
+            if not len(chosen):
                 continue
-            data = b"".join(pieces[i] for i in chosen)
-            bounds = np.cumsum([0, *(len(pieces[i]) for i in chosen)], dtype=np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(self.byte_ids[np.frombuffer(data, np.uint8)]))
+            data, bounds = packed(column.take(pa.array(chosen)))
+            ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(self.byte_ids[data]))
             self.database.register("pieces", pa.table({"piece": np.arange(len(chosen), dtype=np.int32), "ids": ids}))
             lists = self.database.sql(query).to_arrow_table()["ids"].combine_chunks()
-            values = lists.flatten().to_numpy().astype(np.int32).tobytes()
-            ends = np.cumsum([0, *lists.value_lengths().to_pylist()]) * 4
-            found.update(zip(chosen, (values[a:b] for a, b in zip(ends, ends[1:])), strict=True))
-        return [found[i] for i in range(len(pieces))]
+            found[chosen] = cut_bytes(lists.flatten().to_numpy().astype(np.int32), 4 * bounds_of(lists)).to_pylist()
+        return found.tolist()
 
-    def _learn(self, words: set[str]) -> None:
-        """Encode words not met before; each is cut by the pattern on its own."""
-        self.pieces.age()
-        # A space and letters are one piece of the pattern.
-        plain = {word for word in words if word[1:].isalpha() and word[0] == " "}
-        cut = {word: self.pattern.findall(word) for word in words - plain}
-        new = self.pieces.unknown(plain.union(*cut.values()))
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode pieces not met of late."""
         rest = []
-        for piece in new:
+        for piece in pieces:
             if piece in self.packed_ranks:
                 self.pieces[piece] = self.packed_ranks[piece]
             else:
                 rest.append(piece)
         for start in range(0, len(rest), QUERY_PIECES):
             part = rest[start : start + QUERY_PIECES]
-            self.pieces.update(zip(part, self._contract([piece.encode() for piece in part]), strict=True))
-        self.words.update((word, self.pieces[word]) for word in plain)
-        self.words.update((word, b"".join(map(self.pieces.__getitem__, pieces))) for word, pieces in cut.items())
+            self.pieces.update(zip(part, self._contract(part), strict=True))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        split = [BREAKS.split(text) for text in texts]
-        self.words.age()
-        new = self.words.unknown({word for words in split for word in words})
-        if new:
-            self._learn(new)
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in split]
-
-    def decode(self, ids: pa.Array) -> list[bytes]:
-        """The bytes that each list of ids stands for."""
-        self.database.register("texts", pa.table({"text_no": np.arange(len(ids), dtype=np.int32), "ids": ids}))
-        found = self.database.sql(DECODE).to_arrow_table()
-        out = [b""] * len(ids)
-        for i, piece in zip(found["text_no"].to_pylist(), found["piece"].to_pylist(), strict=True):
-            out[i] = piece.encode("latin-1")
-        return out
-
+        split = [split_pieces(text) for text in texts]
+        self.pieces.age()
+        self._learn(self.pieces.unknown(set().union(*split)))
+        return [np.frombuffer(b"".join(map(self.pieces.__getitem__, pieces)), np.int32) for pieces in split]
 
-#: A space before anything but white space always begins a new piece of the pattern.
-BREAKS = re.compile(r"(?= \S)")
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The bytes that each list of ids stands for."""
+        flat = ids.flatten()
+        self.database.register("tokens", pa.table({"place": np.arange(len(flat), dtype=np.int32), "id": flat}))
+        found = self.database.sql(DECODE).to_arrow_table().combine_chunks()
+        if not len(found):
+            return pa.array([b""] * len(ids), pa.binary())
+        places = found["place"].to_numpy()
+        order = np.argsort(places)
+        data, ends = packed(found["piece"].combine_chunks().take(pa.array(order)))
+        return cut_bytes(data, ends[np.searchsorted(places[order], bounds_of(ids))])
 
 
 def encode_texts(rows: DataFrame, rank_file: str, column: str = "text", ids: str = "token_ids") -> DataFrame:
@@ -262,8 +258,7 @@ def decode_ids(rows: DataFrame, rank_file: str, ids: str = "token_ids", column:
             for batch in batches:
                 for start in range(0, len(batch), 500):
                     part = batch.slice(start, 500)
-                    decoded = pa.array(coder.decode(part[ids]), pa.binary())
-                    yield pa.RecordBatch.from_arrays([*part.columns, decoded], [*part.schema.names, column])
+                    yield pa.RecordBatch.from_arrays([*part.columns, coder.decode(part[ids])], [*part.schema.names, column])
 
     given = rows.drop(column)
     schema = given.withColumn(column, F.lit(None).cast("binary")).schema

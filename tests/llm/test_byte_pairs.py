@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+import random
+
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from shopstream.llm import byte_pairs
-from shopstream.llm.byte_pairs import PATTERN, PairCoder, decode_ids, encode_texts
+from shopstream.llm.byte_pairs import (
+    ANY_PATTERN,
+    LATIN_PATTERN,
+    NOT_LATIN,
+    PATTERN,
+    PairCoder,
+    decode_ids,
+    encode_texts,
+    split_pieces,
+)
 from shopstream.llm.jobs import rank_file
 
 TEXTS = [
@@ -65,4 +77,26 @@ def test_forgotten_words_are_encoded_anew(monkeypatch, library):
     for text in ["one twothree, xqzt", "xqzt. fourfive", "one xqzt, twothree", "one twothree, xqzt"] * 2:
         assert coder.encode([text])[0].tolist() == library.encode_ordinary(text)
     coder.close()
+    assert not {"database", "pieces"} & set(vars(coder))
     assert coder.encode(["sixseven xqzt!"])[0].tolist() == library.encode_ordinary("sixseven xqzt!")
+
+
+def test_latin_texts_are_cut_by_the_tokenizers_pattern():
+    """The faster pattern for Latin texts gives the same pieces, whatever characters stand side by side."""
+    draw = random.Random(3)
+    latin = [chr(c) for c in range(0x250) if not NOT_LATIN.search(chr(c))]
+    assert len(latin) > 480
+    for _ in range(3000):
+        text = "".join(draw.choices(latin, k=30) + draw.choices("' \n\t_aestrvmld1.", k=60))
+        assert LATIN_PATTERN.findall(text) == ANY_PATTERN.findall(text)
+    for other in ("x² ½", "a b", "x\x1c y", "Ⅷ 中文"):
+        assert split_pieces(other) == ANY_PATTERN.findall(other)
+
+
+def test_unknown_and_missing_ids_stand_for_no_bytes():
+    coder = PairCoder(rank_file())
+    a, b = coder.ranks[b"a"], coder.ranks[b"b"]
+    lists = pa.array([[a, b], None, [], [10**6, b, None, a], [10**6]], pa.list_(pa.int32()))
+    assert coder.decode(lists).to_pylist() == [b"ab", b"", b"", b"ba", b""]
+    assert coder.decode(lists.slice(3)).to_pylist() == [b"ba", b""]
+    assert coder.decode(lists.slice(1, 2)).to_pylist() == [b"", b""]
