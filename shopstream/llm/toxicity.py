@@ -109,12 +109,12 @@ def fit_passages(sample: DataFrame) -> PassageModel:
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = (Counter(), Counter())
-        for batch in batches:
+        for batch in slices(batches):
+            counts = (Counter(), Counter())
             for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist(), strict=True):
                 counts[label == 1].update(set(normalised_words(text)))
-        words = list(counts[0].keys() | counts[1].keys())
-        yield pa.RecordBatch.from_pydict({"word": words, "clean": [counts[0][w] for w in words], "toxic": [counts[1][w] for w in words]})
+            words = list(counts[0].keys() | counts[1].keys())
+            yield pa.RecordBatch.from_pydict({"word": words, "clean": [counts[0][w] for w in words], "toxic": [counts[1][w] for w in words]})
 
     sample = sample.select(as_bytes().alias("text"), "label").distinct()
     words = sample.mapInArrow(count, "word binary, clean long, toxic long").groupBy("word")
@@ -162,10 +162,13 @@ def calibrated(model: PassageModel, sample: DataFrame) -> PassageModel:
     shared = sample.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = [normalised_words(text) for text in batch["text"].to_pylist()]
-            scores = [[s for _, _, s in shared.value.passages(w)] for w in words]
-            yield pa.RecordBatch.from_pydict({"label": batch["label"], "size": [len(w) for w in words], "scores": scores})
+        for batch in slices(batches):
+            sizes, scores = [], []
+            for text in batch["text"].to_pylist():
+                words = normalised_words(text)
+                sizes.append(len(words))
+                scores.append([s for _, _, s in shared.value.passages(words)])
+            yield pa.RecordBatch.from_arrays([batch["label"], pa.array(sizes, pa.int64()), pa.array(scores, pa.list_(pa.float64()))], ["label", "size", "scores"])
 
     seen = sample.mapInArrow(measure, "label int, size long, scores array<double>").toPandas()
     clean = seen[seen.label != 1]
