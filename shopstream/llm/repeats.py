@@ -129,16 +129,17 @@ def shared_keys(texts: DataFrame) -> np.ndarray:
 
 
 def window_prints(words: Words, sums: np.ndarray, begins: np.ndarray) -> list[np.ndarray]:
-    """Two fingerprints of the window at each of ``begins``; the second weighs other numbers for the same words."""
+    """Two fingerprints of the window at each of ``begins``, of 64 and 32 bits; the second weighs other numbers for the same words."""
     control = prefix_sums(mixed(words.prints))
-    return [span_prints(values, begins, begins + WINDOW).view(np.int64) for values in (sums, control)]
+    prints = [span_prints(values, begins, begins + WINDOW) for values in (sums, control)]
+    return [prints[0].view(np.int64), (prints[1] >> np.uint64(32)).astype(np.uint32).view(np.int32)]
 
 
 def repeated_windows(texts: DataFrame) -> DataFrame:
     """(doc_id, text_key, starts): the first words of windows that also start in a document with a smaller doc_id.
 
-    Windows are the same if two independent 64-bit fingerprints of their words agree:
-    one alone would meet by chance among the windows of a very large corpus.
+    Windows are the same if two independent fingerprints of their words agree, 96 bits
+    in all: 64 alone would meet by chance among the windows of a very large corpus.
     """
     shared = texts.sparkSession.sparkContext.broadcast(shared_keys(texts))
 
@@ -157,7 +158,7 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
 
     names = ["window", "control", "doc_id", "text_key", "start"]
     # Found twice rather than stored: a second pass over the texts takes less than the disk for all windows.
-    windows = texts.mapInArrow(candidates, "window long, control long, doc_id long, text_key long, start int")
+    windows = texts.mapInArrow(candidates, "window long, control int, doc_id long, text_key long, start int")
     same = ["window", "control"]
     firsts = windows.groupBy(same).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     later = windows.join(firsts.select(*same, "first"), same).where("doc_id > first")

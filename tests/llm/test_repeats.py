@@ -86,3 +86,9 @@ def test_windows_that_share_one_fingerprint_differ_in_the_other():
     assert first[0] == first[1]
     assert control[0] != control[1]
     assert len(set(window_prints(words, prefix_sums(words.prints), np.array([0, 1]))[0])) == 2
+
+
+def test_window_fingerprints_take_twelve_bytes():
+    """All windows of a corpus are shuffled with them."""
+    words = split_words(pa.array([" ".join(f"w{i}" for i in range(WINDOW)).encode()], pa.binary()))
+    assert sum(p.itemsize for p in window_prints(words, prefix_sums(words.prints), np.array([0]))) == 12
