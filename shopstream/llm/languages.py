@@ -23,6 +23,8 @@ FIT_TEXTS = 250
 FEATURES = 1 << 18
 #: Passes over the sample; from the second half on, words carry the labels the model gives them.
 PASSES = 6
+#: Words of a text that are walked one after the other.
+BLOCK_WORDS = 64
 UNDETERMINED = "und"
 #: All but ASCII letters and bytes of other characters separate words.
 NO_LETTER = np.array([not (65 <= b <= 90 or 97 <= b <= 122 or b >= 128) for b in range(256)])
@@ -30,7 +32,7 @@ NO_LETTER = np.array([not (65 <= b <= 90 or 97 <= b <= 122 or b >= 128) for b in
 
 @dataclass
 class Sequences:
-    """The words of some texts as hashed features, with the order to walk them in."""
+    """The words of some texts as hashed features, and where each text's words begin."""
 
     affixes: np.ndarray
     grams: np.ndarray
@@ -62,16 +64,17 @@ class Sequences:
     def gram_ends(self) -> np.ndarray:
         return np.maximum(self.ends - 2, self.starts)
 
-    def steps(self) -> Iterator[np.ndarray]:
-        """Positions of the first word of every text, then of the second, and so on."""
-        sizes = np.diff(self.firsts)
-        order = np.argsort(-sizes, kind="stable")
-        begins, sizes = self.firsts[:-1][order], sizes[order]
-        left = len(sizes)
-        for step in range(int(sizes[0]) if left else 0):
-            while sizes[left - 1] <= step:
-                left -= 1
-            yield begins[:left] + step
+
+def steps(bounds: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The stretches that have a first item with its place, then those that have a second, and so on."""
+    sizes = np.diff(bounds)
+    order = np.argsort(-sizes, kind="stable")
+    lefts = len(sizes) - np.searchsorted(np.sort(sizes), np.arange(sizes.max(initial=0)), side="right")
+    return [(order[:left], bounds[order[:left]] + step) for step, left in enumerate(lefts)]
+
+
+def scaled(rows: np.ndarray) -> np.ndarray:
+    return rows / rows.sum(axis=1, keepdims=True)
 
 
 @dataclass
@@ -92,23 +95,49 @@ class LanguageModel:
         for kind in range(texts.affixes.shape[1]):
             scores += self.affixes[texts.affixes[:, kind]]
         local = np.exp(scores - scores.max(axis=1, keepdims=True)) + 1e-30
-        moves, ahead, behind = np.exp(self.moves), local.copy(), np.ones_like(local)
-        steps = list(texts.steps())
-        for at in steps:
-            now = ahead[at]
-            if at is not steps[0]:
-                now *= ahead[at - 1] @ moves
-            ahead[at] = now / now.sum(axis=1, keepdims=True)
-        expected = np.zeros((count, count))
-        for at in reversed(steps[1:]):
-            after = local[at] * behind[at]
-            after /= after.sum(axis=1, keepdims=True)
-            joint = ahead[at - 1].T @ (after / np.einsum("ij,ij->i", ahead[at - 1] @ moves, after)[:, None]) * moves
-            expected += joint
-            before = after @ moves.T
-            behind[at - 1] = before / before.sum(axis=1, keepdims=True)
-        both = ahead * behind
-        return both / both.sum(axis=1, keepdims=True), expected
+        moves, (ahead, behind) = np.exp(self.moves), self._recursions(local, texts.firsts)
+        inner = np.ones(len(local), bool)
+        inner[texts.firsts[:-1][np.diff(texts.firsts) > 0]] = False
+        inner = np.flatnonzero(inner)
+        before, after = ahead[inner - 1], scaled(local[inner] * behind[inner])
+        expected = before.T @ (after / np.einsum("ij,ij->i", before @ moves, after)[:, None]) * moves
+        return scaled(ahead * behind), expected
+
+    def _recursions(self, local: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What the words up to each one, and those after it, say about its language.
+
+        Texts are cut into blocks that are walked side by side, so that a long text takes
+        few steps. Each block's product of transitions carries the state across it.
+        """
+        count, moves = len(self.languages), np.exp(self.moves)
+        blocks = np.concatenate([[0], np.cumsum(-(-np.diff(firsts) // BLOCK_WORDS))])
+        text_of = np.repeat(np.arange(len(firsts) - 1), np.diff(blocks))
+        within = np.arange(len(text_of)) - blocks[text_of]
+        walk = steps(np.append(firsts[text_of] + BLOCK_WORDS * within, len(local)))
+        opening = (within == 0)[:, None]
+
+        across = np.where(opening[:, None], np.eye(count), moves)
+        for step, (block, at) in enumerate(walk):
+            product = (across[block].reshape(-1, count) @ moves).reshape(-1, count, count) if step else across[block]
+            product = product * local[at][:, None]
+            across[block] = product / product.sum(axis=(1, 2), keepdims=True)
+        enter, leave = np.ones((2, len(text_of), count))
+        chain = steps(blocks)[1:]
+        for _, block in chain:
+            enter[block] = scaled(np.einsum("ij,ijk->ik", enter[block - 1], across[block - 1]))
+        for _, block in reversed(chain):
+            leave[block - 1] = scaled(np.einsum("ijk,ik->ij", across[block], leave[block]))
+
+        ahead, behind = np.empty_like(local), np.empty_like(local)
+        enter = np.where(opening, 1.0, enter @ moves)
+        for step, (block, at) in enumerate(walk):
+            ahead[at] = scaled(local[at] * (ahead[at - 1] @ moves if step else enter[block]))
+        for step, (block, at) in reversed([*enumerate(walk)]):
+            ending = block[len(walk[step + 1][0]) if step + 1 < len(walk) else 0 :]
+            behind[at[len(at) - len(ending) :]] = leave[ending]
+            if step:
+                behind[at - 1] = scaled((local[at] * behind[at]) @ moves.T)
+        return ahead, behind
 
 
 def texts_per_language(documents: DataFrame, column: str = "lang", size: int = FIT_TEXTS) -> DataFrame:
