@@ -16,7 +16,7 @@ from shopstream.llm.jobs import pseudonym_key, rank_file
 from shopstream.llm.labels import labelled_sample
 from shopstream.llm.near_duplicates import near_duplicates
 from shopstream.llm.pseudonyms import pseudonymise
-from shopstream.llm.texts import read_table, stored
+from shopstream.llm.texts import read_table, small_batches, stored
 from shopstream.llm.toxicity import fit_passages, score_passages
 
 #: Documents with at least this probability of being toxic go.
@@ -80,6 +80,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents table, each stored before the next reads it."""
     docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+    with small_batches(spark):
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
     return docs
