@@ -30,6 +30,8 @@ CORE, CLASSES, EXCHANGES, ENDINGS = 2_000, 48, 6, 32
 OFTEN, ROUNDS = 50, 5
 #: Words whose counts every task holds.
 LOCAL_WORDS = 200_000
+#: Rows that a task counts at once: equal ones among them leave it as one.
+COUNTED = 1 << 19
 #: The token that ends a text, and the class of it alone.
 END = np.uint64(0x0E0F0E0F0E0F0E0F)
 END_CLASS = CLASSES + ENDINGS
@@ -66,12 +68,24 @@ class Lookup:
         return self.prints[at] == prints, self.values[at]
 
 
+def gathered(parts: Iterable[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The columns of several parts put together, until they have COUNTED rows."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size >= COUNTED:
+            yield tuple(map(np.concatenate, zip(*held, strict=True)))
+            held, size = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held, strict=True)))
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """(word, ending, times) of each distinct token."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            prints, classes, _ = tokens(batch["text"])
+        for prints, classes in gathered(tokens(batch["text"])[:2] for batch in slices(batches)):
             words, first, times = np.unique(prints, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(classes[first]), pa.array(times)], ["word", "ending", "times"])
 
@@ -86,12 +100,15 @@ def count_pairs(texts: DataFrame, lookup: Lookup) -> DataFrame:
     """
     shared = texts.sparkSession.sparkContext.broadcast(lookup)
 
+    def pairs_of(text: pa.Array) -> tuple[np.ndarray]:
+        prints, classes, _ = tokens(text)
+        listed, values = shared.value.find(prints)
+        after = np.where(listed, values + ALL_CLASSES, classes)
+        return (np.roll(after, 1) << 32 | after,)
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            prints, classes, _ = tokens(batch["text"])
-            listed, values = shared.value.find(prints)
-            after = np.where(listed, values + ALL_CLASSES, classes)
-            pairs, times = np.unique(np.roll(after, 1) << 32 | after, return_counts=True)
+        for (every,) in gathered(pairs_of(batch["text"]) for batch in slices(batches)):
+            pairs, times = np.unique(every, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], ["pair", "times"])
 
     found = texts.mapInArrow(count, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times"))
@@ -108,9 +125,11 @@ def count_moves(pairs: DataFrame, own: np.ndarray) -> np.ndarray:
     shared = pairs.sparkSession.sparkContext.broadcast(own)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(ALL_CLASSES**2)
         for batch in batches:
             first, second = (shared.value[batch[c].to_numpy()] for c in ("first", "second"))
-            yield summed(first * ALL_CLASSES + second, batch["times"].to_numpy())
+            table += np.bincount(first * ALL_CLASSES + second, batch["times"].to_numpy(), len(table))
+        yield summed(np.flatnonzero(table), table[table > 0])
 
     found = pairs.mapInArrow(count, "key long, times long").groupBy("key").agg(F.sum("times").alias("times")).toArrow()
     table = np.zeros(ALL_CLASSES**2)
@@ -145,8 +164,7 @@ def best_classes(pairs: DataFrame, own: np.ndarray, table: np.ndarray, moving: n
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per word: times before each class, after each class, and beside itself."""
         own, _, moving = shared.value
-        for batch in batches:
-            first, second, times = (batch[c].to_numpy() for c in ("first", "second", "times"))
+        for first, second, times in gathered(tuple(batch[c].to_numpy() for c in ("first", "second", "times")) for batch in batches):
             same = first == second
             right, left = moving[first], moving[second] & ~same
             after = first * width + np.where(same, 2 * ALL_CLASSES, own[second])

@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from shopstream.llm import class_model, jobs
@@ -75,3 +76,11 @@ def test_repeated_and_missing_ids_keep_their_rows(spark, monkeypatch):
     rows = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a"), (None, "b c d")], "doc_id long, text string")
     found = score_texts(rows, fit_classes(rows)).select("doc_id", "n_tokens").collect()
     assert sorted((r.doc_id or 0, r.n_tokens) for r in found) == [(0, 2), (0, 4), (1, 3), (1, 3)]
+
+
+def test_small_parts_are_counted_together(monkeypatch):
+    monkeypatch.setattr(class_model, "COUNTED", 5)
+    parts = [(np.arange(i, i + 2), np.full(2, i)) for i in range(7)]
+    found = list(class_model.gathered(iter(parts)))
+    assert [len(a) for a, _ in found] == [6, 6, 2]
+    assert [np.concatenate(c).tolist() for c in zip(*found)] == [np.concatenate(c).tolist() for c in zip(*parts)]
