@@ -55,7 +55,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    found = find_benchmark_hits(wrapped(docs), read_table(spark, data_dir, "benchmark"))
+    # Stored in between, as a task that finds and cuts at once needs two Python processes.
+    found = stored(find_benchmark_hits(wrapped(docs), read_table(spark, data_dir, "benchmark")), "benchmark-hits")
     return unwrapped(cut_hits(found), docs.columns)
 
 

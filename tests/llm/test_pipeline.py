@@ -33,3 +33,11 @@ def test_one_row_of_each_group_stays(spark, small_dir):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, small_dir).collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(5, texts[0]), (None, texts[1]), (8, texts[2]), rows[-1]], key=str)
+
+
+def test_each_task_needs_one_python_process(spark, small_dir):
+    """Executors keep their idle Python processes, so a second one per task costs memory in every later stage too."""
+    docs = spark.createDataFrame([(1, "plain words"), (2, "a few more of them")], "doc_id long, text string")
+    for name, stage in corpus_pipeline.STAGES:
+        plan = stage(spark, docs, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("MapInArrow") <= 1, name
